@@ -1,0 +1,23 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, condition: Column, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``df`` with ``lookup``; broadcast the lookup only if it has at most ``max_rows`` rows.
+
+    Counting a lookup costs one scan of the small side; above the limit the
+    join falls back to Spark's shuffled join, so the fact table is never
+    forced into a broadcast that grows with the data.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    side = F.broadcast(lookup) if n <= max_rows else lookup
+    return df.join(side, condition, how)

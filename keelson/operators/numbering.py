@@ -99,7 +99,8 @@ def _ascending_parts(df: DataFrame, key: OrderKey) -> list[Column]:
     return parts
 
 
-def _key_struct(df: DataFrame, order: Sequence[OrderKey | str], truncate: bool) -> Column:
+def _key_column(df: DataFrame, order: Sequence[OrderKey | str], truncate: bool) -> Column:
+    """The order as one comparable value: the column itself, or a struct of several."""
     fields = []
     i = 0
     for k in _as_keys(order):
@@ -108,12 +109,14 @@ def _key_struct(df: DataFrame, order: Sequence[OrderKey | str], truncate: bool)
             i += 1
     if truncate:
         probe = df.select(*[p.alias(n) for p, n in fields]).schema
-        out = []
+        shortened = []
         for (p, n), f in zip(fields, probe.fields):
             if isinstance(f.dataType, (T.StringType, T.BinaryType)):
                 p = F.substring(p, 1, _BOUNDARY_PREFIX)
-            out.append(p.alias(n))
-        return F.struct(*out)
+            shortened.append((p, n))
+        fields = shortened
+    if len(fields) == 1:
+        return fields[0][0]
     return F.struct(*[p.alias(n) for p, n in fields])
 
 
@@ -129,7 +132,7 @@ def range_boundaries(
         return []
     m = n_buckets * _SAMPLES_PER_BUCKET
     sample = (
-        df.select(_key_struct(df, order, truncate=True).alias("k"))
+        df.select(_key_column(df, order, truncate=True).alias("k"))
         .withColumn("r", F.rand(seed))
         .orderBy("r")
         .limit(m)
@@ -148,20 +151,21 @@ def range_boundaries(
     return bounds
 
 
-def bucket_column(df: DataFrame, order: Sequence[OrderKey | str], bounds: list) -> Column:
-    """Bucket id in ``[0, len(bounds)]``: how many boundaries are <= the row's key."""
+def bucket_column(key: Column, key_type: T.DataType, bounds: list) -> Column:
+    """Bucket id in ``[0, len(bounds)]``: how many boundaries are <= ``key``.
+
+    A binary search written as nested ``CASE`` expressions, so each row makes
+    about log2(buckets) comparisons inside generated code.
+    """
     if not bounds:
         return F.lit(0)
-    key = _key_struct(df, order, truncate=False)
-    key_type = df.select(key.alias("k")).schema["k"].dataType
 
-    def literal(row) -> Column:
-        return F.struct(
-            *[
-                F.lit(v).cast(f.dataType).alias(f.name)
-                for v, f in zip(tuple(row), key_type.fields)
-            ]
-        )
+    def literal(value) -> Column:
+        if isinstance(key_type, T.StructType):
+            return F.struct(
+                *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(value), key_type.fields)]
+            )
+        return F.lit(value).cast(key_type)
 
     lits = [literal(b) for b in bounds]
 
@@ -171,7 +175,12 @@ def bucket_column(df: DataFrame, order: Sequence[OrderKey | str], bounds: list)
         mid = (lo + hi) // 2
         return F.when(key < lits[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(lits))
+    found = search(0, len(lits))
+    if isinstance(key_type, T.StructType):
+        # Struct comparison already orders null fields first.
+        return found
+    # A lone key sorts nulls first, so they belong to the first bucket.
+    return F.when(key.isNull(), F.lit(0)).otherwise(found)
 
 
 def with_buckets(
@@ -183,7 +192,10 @@ def with_buckets(
     """Add an order-preserving bucket column (see module doc)."""
     n = n_buckets or default_buckets(df.sparkSession)
     bounds = range_boundaries(df, order, n)
-    return df.withColumn(name, bucket_column(df, order, bounds).cast("int"))
+    # The key is computed once per row, then compared at each search level.
+    keyed = df.withColumn("_rb_key", _key_column(df, order, truncate=False))
+    key_type = keyed.schema["_rb_key"].dataType
+    return keyed.withColumn(name, bucket_column(F.col("_rb_key"), key_type, bounds).cast("int")).drop("_rb_key")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -428,3 +428,23 @@ def stale_update_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(
         "host", "window_start", "window_end", "pane_index", "n_requests", "received_at"
     )
+
+
+def late_arrivals_per_hour(spark: SparkSession, data_dir: str, delay_minutes: int = 30) -> DataFrame:
+    """Per event hour, the share of requests that reached the collector more than ``delay_minutes`` late.
+
+    A streaming job with a watermark of that delay would drop about these rows,
+    so the figure helps choose the delay.
+    """
+    df = access_log(spark, data_dir).select("ts", "received_at")
+    late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(delay_minutes * 60_000_000)
+    out = windows.windowed_percent_match(df, "ts", HOUR, late, with_count="n_requests")
+    return out.select("window_start", "window_end", "n_requests", F.col("percent").alias("percent_late"))
+
+
+LATE_ARRIVALS_PER_HOUR_SQL = f"""
+SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, CAST(count(*) AS BIGINT) AS n_requests,
+       100.0::DOUBLE * CAST(count_if(epoch_us(received_at) - epoch_us(ts) > 1800000000) AS DOUBLE)
+       / CAST(count(*) AS DOUBLE) AS percent_late
+FROM access_log GROUP BY 1, 2
+"""

@@ -90,3 +90,19 @@ FEED_LINE_WORDS_SQL = (
     f"(length(regexp_replace(line, '{_DARK}+', 'x', 'g')) - length(regexp_replace(line, '{_DARK}+', '', 'g'))"
     f" + CASE WHEN regexp_matches(line, '^[ \\t\\x0B\\f\\r]+{_DARK}') THEN 1 ELSE 0 END)"
 )
+
+
+def text_stats_per_connection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """wc lines, words and bytes per feed connection, with the report line."""
+    per_line = wc.line_text_stats(feed_lines(spark, data_dir).select("conn_id", "line"), "line")
+    totals = per_line.groupBy("conn_id").agg(*wc.text_stats_aggregates())
+    return wc.format_text_stats(totals)
+
+
+TEXT_STATS_PER_CONNECTION_SQL = f"""
+SELECT conn_id, n_lines, n_words, n_bytes,
+       CAST(n_lines AS VARCHAR) || ' ' || CAST(n_words AS VARCHAR) || ' ' || CAST(n_bytes AS VARCHAR) AS report
+FROM (SELECT conn_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum({FEED_LINE_WORDS_SQL}) AS BIGINT) AS n_words,
+             CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS n_bytes
+      FROM feed_lines GROUP BY conn_id)
+"""

@@ -36,7 +36,8 @@ def slice_predicates(df: DataFrame, order_col: str, n_slices: int) -> list:
     that Parquet can answer from row-group statistics.
     """
     bounds = range_boundaries(df, [order_col], n_slices)
-    edges = [b[0] for b in bounds]
+    # A single timestamp key comes back as epoch microseconds.
+    edges = list(bounds)
     col = F.col(order_col)
     preds = []
     lo = None

@@ -31,8 +31,10 @@ from keelson.session import default_buckets
 
 # Longest string or binary prefix kept in a sampled boundary value.
 _BOUNDARY_PREFIX = 256
-# Sample rows drawn per bucket when choosing boundaries.
+# Sample rows drawn per bucket when choosing boundaries, and the most rows
+# a boundary sample may bring to the driver.
 _SAMPLES_PER_BUCKET = 24
+_MAX_SAMPLE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -126,11 +128,12 @@ def range_boundaries(
     """Up to ``n_buckets - 1`` increasing boundary rows of the order key.
 
     One pass over the (pruned) key columns keeps a uniform random sample of at
-    most ``n_buckets * 24`` rows; only that bounded sample reaches the driver.
+    most ``n_buckets * 24`` rows (and never more than 200,000); only that
+    bounded sample reaches the driver.
     """
     if n_buckets <= 1:
         return []
-    m = n_buckets * _SAMPLES_PER_BUCKET
+    m = min(n_buckets * _SAMPLES_PER_BUCKET, _MAX_SAMPLE_ROWS)
     sample = (
         df.select(_key_column(df, order, truncate=True).alias("k"))
         .withColumn("r", F.rand(seed))
@@ -151,36 +154,59 @@ def range_boundaries(
     return bounds
 
 
-def bucket_column(key: Column, key_type: T.DataType, bounds: list) -> Column:
-    """Bucket id in ``[0, len(bounds)]``: how many boundaries are <= ``key``.
-
-    A binary search written as nested ``CASE`` expressions, so each row makes
-    about log2(buckets) comparisons inside generated code.
+def _sql_literal(value, dtype: T.DataType) -> str:
+    """A SQL literal of ``value`` with type ``dtype``; text goes through hex, so nothing needs escaping."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StructType):
+        parts = ", ".join(
+            f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(tuple(value), dtype.fields)
+        )
+        return f"named_struct({parts})"
+    if isinstance(dtype, T.BinaryType):
+        return f"X'{bytes(value).hex()}'"
+    if isinstance(dtype, T.StringType):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(dtype, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return f"CAST('{value!r}' AS {dtype.simpleString()})".replace("'nan'", "'NaN'").replace(
+            "'inf'", "'Infinity'"
+        ).replace("'-inf'", "'-Infinity'")
+    return f"CAST('{value}' AS {dtype.simpleString()})"
+
+
+def bucket_columns(key: str, key_type: T.DataType, bounds: list, name: str) -> list[tuple[str, Column]]:
+    """Columns to add, in order, so that ``name`` is the bucket id in ``[0, len(bounds)]``.
+
+    The bucket is how many boundaries are <= the key.  The boundaries form one
+    literal array and a branchless binary search takes log2(len) steps, each
+    ``pos += step if bounds[pos + step - 1] <= key``; every step is its own
+    small column, so generated code stays the same size for any bucket count.
+    A null key (nulls sort first) makes no step and lands in bucket 0.
     """
+    if not isinstance(key_type, T.StructType):
+        bounds = [b for b in bounds if b is not None]
     if not bounds:
-        return F.lit(0)
-
-    def literal(value) -> Column:
-        if isinstance(key_type, T.StructType):
-            return F.struct(
-                *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(value), key_type.fields)]
-            )
-        return F.lit(value).cast(key_type)
-
-    lits = [literal(b) for b in bounds]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lits[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    found = search(0, len(lits))
-    if isinstance(key_type, T.StructType):
-        # Struct comparison already orders null fields first.
-        return found
-    # A lone key sorts nulls first, so they belong to the first bucket.
-    return F.when(key.isNull(), F.lit(0)).otherwise(found)
+        return [(name, F.lit(0))]
+    array = F.expr("array(" + ", ".join(_sql_literal(b, key_type) for b in bounds) + ")")
+    arr_col = f"{name}_bounds"
+    cols: list[tuple[str, Column]] = [(arr_col, array)]
+    step = 1
+    while step * 2 <= len(bounds):
+        step *= 2
+    pos = F.lit(0)
+    i = 0
+    while step >= 1:
+        probe = F.get(F.col(arr_col), pos + F.lit(step - 1))
+        moved = pos + F.when(probe <= F.col(key), F.lit(step)).otherwise(F.lit(0))
+        col_name = f"{name}_s{i}"
+        cols.append((col_name, moved))
+        pos = F.col(col_name)
+        step //= 2
+        i += 1
+    cols.append((name, pos))
+    return cols
 
 
 def with_buckets(
@@ -195,7 +221,11 @@ def with_buckets(
     # The key is computed once per row, then compared at each search level.
     keyed = df.withColumn("_rb_key", _key_column(df, order, truncate=False))
     key_type = keyed.schema["_rb_key"].dataType
-    return keyed.withColumn(name, bucket_column(F.col("_rb_key"), key_type, bounds).cast("int")).drop("_rb_key")
+    added = bucket_columns("_rb_key", key_type, bounds, name)
+    for col_name, expr in added:
+        keyed = keyed.withColumn(col_name, expr)
+    helpers = [c for c, _ in added if c != name]
+    return keyed.withColumn(name, F.col(name).cast("int")).drop("_rb_key", *helpers)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

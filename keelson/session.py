@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def default_buckets(spark: SparkSession, cap: int = 2048) -> int:
+def default_buckets(spark: SparkSession, cap: int = 8192) -> int:
     """Bucket count for range-split operators: the shuffle width, capped."""
     try:
         n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -37,9 +37,9 @@ def route(path: Column | None = None) -> Column:
 
 
 # Hour window start in DuckDB, aligned to whole UTC hours since the epoch.
-_HOUR_START = "to_timestamp((epoch_us(ts) // 3600000000 * 3600)::DOUBLE)"
-_HOUR_END = "to_timestamp((epoch_us(ts) // 3600000000 * 3600 + 3600)::DOUBLE)"
-_PCT = (
+HOUR_START_SQL = "to_timestamp((epoch_us(ts) // 3600000000 * 3600)::DOUBLE)"
+HOUR_END_SQL = "to_timestamp((epoch_us(ts) // 3600000000 * 3600 + 3600)::DOUBLE)"
+ERROR_PERCENT_SQL = (
     "100.0::DOUBLE * CAST(count_if(coalesce(status BETWEEN 400 AND 599, false)) AS DOUBLE)"
     " / CAST(count(*) AS DOUBLE)"
 )
@@ -50,7 +50,7 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.percent_match(access_log(spark, data_dir).select("status"), is_error())
 
 
-ERROR_RATE_SQL = f"SELECT {_PCT} AS percent FROM access_log HAVING count(*) > 0"
+ERROR_RATE_SQL = f"SELECT {ERROR_PERCENT_SQL} AS percent FROM access_log HAVING count(*) > 0"
 
 
 def error_rate_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def error_rate_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.percent_match(access_log(spark, data_dir), is_error(), keys=["client_ip"])
 
 
-ERROR_RATE_BY_CLIENT_SQL = f"SELECT client_ip, {_PCT} AS percent FROM access_log GROUP BY client_ip"
+ERROR_RATE_BY_CLIENT_SQL = f"SELECT client_ip, {ERROR_PERCENT_SQL} AS percent FROM access_log GROUP BY client_ip"
 
 
 def hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_ERROR_RATE_SQL = f"""
-SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, {_PCT} AS percent
+SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, {ERROR_PERCENT_SQL} AS percent
 FROM access_log GROUP BY 1, 2
 """
 
@@ -81,8 +81,8 @@ def hourly_error_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_ERROR_RATE_BY_HOST_SQL = f"""
-SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, host,
-       CAST(count(*) AS BIGINT) AS n_requests, {_PCT} AS percent
+SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, host,
+       CAST(count(*) AS BIGINT) AS n_requests, {ERROR_PERCENT_SQL} AS percent
 FROM access_log GROUP BY 1, 2, 3
 """
 
@@ -101,7 +101,7 @@ WITH w AS (
   FROM access_log, (SELECT unnest([0, 1, 2, 3]) AS k)
 )
 SELECT to_timestamp(s::DOUBLE) AS window_start, to_timestamp((s + 3600)::DOUBLE) AS window_end,
-       CAST(count(*) AS BIGINT) AS n_requests, {_PCT} AS percent
+       CAST(count(*) AS BIGINT) AS n_requests, {ERROR_PERCENT_SQL} AS percent
 FROM w GROUP BY s
 """
 
@@ -115,7 +115,7 @@ def distinct_clients_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_CLIENTS_PER_HOUR_SQL = f"""
-SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end,
+SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end,
        CAST(count(DISTINCT client_ip) AS BIGINT) AS n_clients
 FROM access_log GROUP BY 1, 2
 """
@@ -127,7 +127,7 @@ def clients_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLIENTS_PER_HOUR_SQL = f"""
-SELECT DISTINCT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, client_ip FROM access_log
+SELECT DISTINCT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, client_ip FROM access_log
 """
 
 
@@ -154,7 +154,7 @@ TOP_CLIENTS_PER_HOUR_SQL = f"""
 SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, client_ip, n_requests FROM (
   SELECT window_start, window_end, client_ip, n_requests,
          row_number() OVER (PARTITION BY window_start ORDER BY n_requests DESC, client_ip) AS rank
-  FROM (SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, client_ip,
+  FROM (SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, client_ip,
                CAST(count(*) AS BIGINT) AS n_requests
         FROM access_log GROUP BY 1, 2, 3))
 WHERE rank <= 3
@@ -322,7 +322,7 @@ def hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.assign_windows(df, "ts", HOUR, keep=["request_id", "ts"])
 
 
-HOURLY_WINDOWS_SQL = f"SELECT request_id, ts, {_HOUR_START} AS window_start, {_HOUR_END} AS window_end FROM access_log"
+HOURLY_WINDOWS_SQL = f"SELECT request_id, ts, {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end FROM access_log"
 
 
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,7 +443,7 @@ def late_arrivals_per_hour(spark: SparkSession, data_dir: str, delay_minutes: in
 
 
 LATE_ARRIVALS_PER_HOUR_SQL = f"""
-SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, CAST(count(*) AS BIGINT) AS n_requests,
+SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, CAST(count(*) AS BIGINT) AS n_requests,
        100.0::DOUBLE * CAST(count_if(epoch_us(received_at) - epoch_us(ts) > 1800000000) AS DOUBLE)
        / CAST(count(*) AS DOUBLE) AS percent_late
 FROM access_log GROUP BY 1, 2

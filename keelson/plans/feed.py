@@ -14,7 +14,7 @@ from keelson.session import new_work_dir, read_table
 from keelson.sources import sinks
 
 # Words of a line in DuckDB: lower-case, then runs of ASCII letters, digits and '_'.
-_WORDS = "regexp_extract_all(lower(line), '[a-z0-9_]+')"
+WORDS_SQL = "regexp_extract_all(lower(line), '[a-z0-9_]+')"
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def feed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_TOKENS_SQL = f"""
 SELECT conn_id, seq, CAST(i - 1 AS INTEGER) AS token_pos, words[i] AS token
 FROM (SELECT conn_id, seq, words, unnest(generate_series(1, len(words))) AS i
-      FROM (SELECT conn_id, seq, {_WORDS} AS words FROM feed_lines))
+      FROM (SELECT conn_id, seq, {WORDS_SQL} AS words FROM feed_lines))
 """
 
 
@@ -59,7 +59,7 @@ def top_feed_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 
 
 FEED_WORD_COUNT_SQL = f"""
-SELECT word, CAST(count(*) AS BIGINT) AS n FROM (SELECT unnest({_WORDS}) AS word FROM feed_lines) GROUP BY word
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM (SELECT unnest({WORDS_SQL}) AS word FROM feed_lines) GROUP BY word
 """
 
 TOP_FEED_WORDS_SQL = f"""
@@ -80,7 +80,7 @@ def hourly_feed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_FEED_WORD_COUNT_SQL = f"""
 SELECT to_timestamp((h * 3600)::DOUBLE) AS window_start, to_timestamp((h * 3600 + 3600)::DOUBLE) AS window_end,
        word, CAST(count(*) AS BIGINT) AS n
-FROM (SELECT epoch_us(arrived_at) // 3600000000 AS h, unnest({_WORDS}) AS word FROM feed_lines)
+FROM (SELECT epoch_us(arrived_at) // 3600000000 AS h, unnest({WORDS_SQL}) AS word FROM feed_lines)
 GROUP BY h, word
 """
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from keelson.operators import text as wc
 from keelson.operators.keyed import match_counts
-from keelson.plans.access_log import _HOUR_END, _HOUR_START, _PCT, access_log, is_error
-from keelson.plans.feed import FEED_LINE_WORDS_SQL, _WORDS, feed_lines
+from keelson.plans.access_log import HOUR_END_SQL, HOUR_START_SQL, ERROR_PERCENT_SQL, access_log, is_error
+from keelson.plans.feed import FEED_LINE_WORDS_SQL, WORDS_SQL, feed_lines
 from keelson.plans.metrics import COLUMNS as METRIC_COLUMNS
 from keelson.plans.metrics import SERIES, host_metrics
 from keelson.plans.text_files import raw_files
@@ -62,6 +62,9 @@ def replayed_access_log(spark: SparkSession, data_dir: str, run_dir: str | None
     return spark.read.schema(stream.schema).parquet(f"{run}/sink")
 
 
+REPLAYED_ACCESS_LOG_SQL = "SELECT * FROM access_log"
+
+
 def streamed_file_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines of files as they land, each stamped with its file's arrival time."""
     run = run_dir or new_work_dir(spark, "file-lines")
@@ -84,7 +87,7 @@ def running_feed_word_count(spark: SparkSession, data_dir: str, run_dir: str | N
 
 
 RUNNING_FEED_WORD_COUNT_SQL = f"""
-SELECT word, CAST(count(*) AS BIGINT) AS n FROM (SELECT unnest({_WORDS}) AS word FROM feed_lines) GROUP BY word
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM (SELECT unnest({WORDS_SQL}) AS word FROM feed_lines) GROUP BY word
 """
 
 
@@ -244,7 +247,7 @@ def streamed_hourly_error_rate(spark: SparkSession, data_dir: str, run_dir: str
 
 
 STREAMED_HOURLY_ERROR_RATE_SQL = f"""
-SELECT {_HOUR_START} AS window_start, {_HOUR_END} AS window_end, CAST(count(*) AS BIGINT) AS n_requests,
-       {_PCT} AS percent
+SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, CAST(count(*) AS BIGINT) AS n_requests,
+       {ERROR_PERCENT_SQL} AS percent
 FROM access_log GROUP BY 1, 2
 """

@@ -73,6 +73,7 @@ BATCH = [
 ]
 
 STREAMS = [
+    (ST.replayed_access_log, ST.REPLAYED_ACCESS_LOG_SQL),
     (ST.running_feed_word_count, ST.RUNNING_FEED_WORD_COUNT_SQL),
     (ST.sliding_feed_text_stats, ST.SLIDING_FEED_TEXT_STATS_SQL),
     (ST.running_feed_text_stats, ST.RUNNING_FEED_TEXT_STATS_SQL),

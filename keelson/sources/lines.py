@@ -23,6 +23,16 @@ from keelson.operators.numbering import number_rows
 
 _BYTE_CHARSET = "ISO-8859-1"
 
+# Columns of Spark's whole-file binary source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 
 def _pieces(body: Column) -> Column:
     parts = F.split(F.decode(body, _BYTE_CHARSET), "\n", -1)
@@ -112,3 +122,18 @@ def stride_sample(
     numbered = number_rows(lines, order, name="pos", start=0)
     pos = F.col("pos")
     return numbered.where((pos >= start) & (((pos - F.lit(start)) % F.lit(skip)) == 0))
+
+
+def read_text_files_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of text files as they land in ``folder``: ``path, arrived_at, line_pos, line``.
+
+    Each new file is read whole, once, as bytes; its modification time is the
+    lines' arrival time.  The file source logs the files of every batch in the
+    query checkpoint, so a restarted query does not read a file twice.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(folder)
+    files = raw.select(F.col("path"), F.col("modificationTime").alias("arrived_at"), F.col("content"))
+    return split_lines(files, body="content", keep=("path", "arrived_at"))

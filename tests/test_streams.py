@@ -142,3 +142,33 @@ def test_end_marker_closes_last_windows(spark, odd):
     want = feed.select(F.window("arrived_at", "10 seconds", "1 second").alias("w")).groupBy("w").count()
     assert got.count() == want.count()
     assert got.agg(F.max("window_start")).first()[0] == want.agg(F.max("w.start")).first()[0]
+
+
+def test_watched_folder_lines_and_text_sink(spark, tmp_path):
+    from keelson.sources import lines as L
+    from keelson.sources import sinks
+
+    # Made-up files with CRLF, a blank line, a missing final newline and a bad byte.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_bytes(b"one\r\n\ntwo")
+    (landing / "b.txt").write_bytes(b"\xffthree\n")
+    stream = L.read_text_files_stream(spark, str(landing), files_per_batch=1)
+    out = str(tmp_path / "out")
+    writer = jobs.lines_to_text(stream, "line", out, str(tmp_path / "ck"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination(300)
+    back = sorted(bytes(r.line) for r in sinks.read_written_lines(spark, out, binary=True).collect())
+    assert back == sorted([b"one\r", b"", b"two", b"\xffthree"])
+
+
+def test_audit_batches_on_a_stream(spark, odd):
+    run = new_work_dir(spark, "test-audit")
+    table = A.access_log(spark, odd).select("request_id", "ts", "received_at")
+    folder = f"{run}/source"
+    files = replay.stage_replay(table, "received_at", folder, 3)
+    stream = replay.replay_stream(spark, table.schema, folder, files)
+    run_available(stream, f"{run}/checkpoint", "append", batch_fn=jobs.audit_batches("ts", "request_id", f"{run}/audit"))
+    got = spark.read.parquet(f"{run}/audit").drop("batch_id")
+    want = A.audited_requests(spark, odd)
+    assert bag(got.toPandas()) == bag(want.toPandas())

@@ -71,8 +71,17 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFr
     return df.groupBy(*keys).agg(*aggs)
 
 
-def combine_globally(df: DataFrame, identities: dict[str, object], *aggs: Column) -> DataFrame:
-    """One aggregate row even for empty input; ``identities`` fills null results."""
+def combine_globally(
+    df: DataFrame, identities: dict[str, object], *aggs: Column, without_defaults: bool = False
+) -> DataFrame:
+    """One aggregate row for the whole input.
+
+    Empty input still gives one row, with ``identities`` filling null results;
+    with ``without_defaults`` it gives no row instead.
+    """
+    if without_defaults:
+        counted = df.agg(*aggs, F.count(F.lit(1)).alias("_cg_rows"))
+        return counted.where(F.col("_cg_rows") > 0).drop("_cg_rows")
     out = df.agg(*aggs)
     return out.select(
         *[

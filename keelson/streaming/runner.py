@@ -92,3 +92,11 @@ def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFr
     if newest is None:
         return None
     return older.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def with_pane_index(log: DataFrame, keys: Sequence[str], batch: str = "batch_id") -> DataFrame:
+    """Number each key's logged updates from 0 in batch order: which firing produced each row."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(batch)
+    return log.withColumn("pane_index", (F.row_number().over(w) - 1).cast("long"))

@@ -358,3 +358,20 @@ def test_keys_values_sides(spark):
 
 def test_asc_nulls_order_helpers():
     assert asc("x").nulls_last is False and desc("x").nulls_last is True
+
+
+def test_combine_globally_defaults(spark):
+    empty = spark.createDataFrame([], "x long")
+    with_defaults = keyed.combine_globally(empty, {"s": 0}, F.sum("x").alias("s"))
+    assert [tuple(r) for r in with_defaults.collect()] == [(0,)]
+    assert keyed.combine_globally(empty, {}, F.sum("x").alias("s"), without_defaults=True).count() == 0
+    some = spark.createDataFrame([(2,), (3,)], "x long")
+    assert keyed.combine_globally(some, {}, F.sum("x").alias("s"), without_defaults=True).first().s == 5
+
+
+def test_pane_index_from_update_log(spark):
+    from keelson.streaming.runner import with_pane_index
+
+    log = spark.createDataFrame([("a", 0, 1), ("a", 2, 5), ("b", 2, 1), ("a", 1, 3)], "k string, batch_id long, n long")
+    got = {(r.k, r.batch_id): r.pane_index for r in with_pane_index(log, ["k"]).collect()}
+    assert got == {("a", 0): 0, ("a", 1): 1, ("a", 2): 2, ("b", 2): 0}

@@ -276,6 +276,42 @@ def number_rows(
     ).drop(b, "_nr_in", "_nr_off")
 
 
+def prefix_sums(
+    df: DataFrame,
+    order: Sequence[OrderKey | str],
+    value: str,
+    name: str = "prefix",
+    partition_by: Sequence[str] = (),
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all earlier rows in ``order`` (0 for the first).
+
+    Built like :func:`number_rows`: a running sum inside each range bucket
+    plus the totals of the group's earlier buckets, so no group is summed in
+    a single task.  Rows tied in the whole order are summed in either order.
+    """
+    keys = list(partition_by)
+    b = "_ps_bucket"
+    d = with_buckets(df, order, b, n_buckets)
+    before = (
+        Window.partitionBy(*keys, b)
+        .orderBy(*sort_columns(order))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inner = d.withColumn("_ps_in", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    totals = d.groupBy(*keys, b).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_ps_total"))
+    prior = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, b, F.coalesce(F.sum("_ps_total").over(prior), F.lit(0)).alias("_ps_off"))
+    if not keys:
+        # One row per bucket: its size is bounded by the bucket count.
+        joined = inner.join(F.broadcast(offsets), [b])
+    else:
+        joined = _null_safe_join(inner, offsets, keys + [b])
+    return joined.withColumn(name, (F.col("_ps_off") + F.col("_ps_in")).cast("long")).drop(
+        b, "_ps_in", "_ps_off"
+    )
+
+
 _RECORD_MODES = {
     "strictly_increasing": (True, True),
     "weakly_increasing": (True, False),

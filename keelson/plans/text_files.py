@@ -1,7 +1,8 @@
 """Jobs over stored text files (``raw_files``: one row per file with its exact bytes).
 
-The line jobs split each body at 0x0A inside the task that read it; the
-global ones (numbering, sampling, sorting) then use range buckets so that no
+The line jobs split each body at 0x0A inside the task that read it.  Line
+numbers (and the stride sample) come from a prefix sum over per-file line
+counts, so lines are never shuffled; sorting uses range buckets so that no
 single task sees all lines.  Jobs that write output put it in a fresh folder
 under the session's shared work folder and return what they wrote.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from keelson.functions.text import utf8_text
 from keelson.operators import ordering
 from keelson.operators import text as wc
-from keelson.operators.numbering import number_rows
 from keelson.session import new_work_dir, read_table
 from keelson.sources import lines as L
 from keelson.sources import sinks
@@ -39,9 +39,10 @@ BLOBS_SQL = "SELECT file_id, path, body, CAST(octet_length(body) AS BIGINT) AS n
 
 def sampled_lines(spark: SparkSession, data_dir: str, start: int = 1, skip: int = 3) -> DataFrame:
     """Systematic sample of all lines in (file, position) order."""
-    lines = L.split_lines(raw_files(spark, data_dir))
-    out = L.stride_sample(lines, ["file_id", "line_pos"], start, skip)
-    return out.select("pos", "file_id", "line_pos", "line")
+    numbered = L.number_file_lines(raw_files(spark, data_dir), name="_n")
+    pos = F.col("_n") - F.lit(1)
+    kept = numbered.where((pos >= start) & (((pos - F.lit(start)) % F.lit(skip)) == 0))
+    return kept.select(pos.alias("pos"), "file_id", "line_pos", "line")
 
 
 def decoded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,7 @@ def numbered_lines(spark: SparkSession, data_dir: str, out: str | None = None) -
     are written as Parquet and the numbered lines as text under ``out``.
     """
     path = out or new_work_dir(spark, "numbered-lines")
-    lines = L.split_lines(raw_files(spark, data_dir))
-    numbered = number_rows(lines, ["file_id", "line_pos"], name="n").select(
+    numbered = L.number_file_lines(raw_files(spark, data_dir), name="n").select(
         "n",
         "file_id",
         "line_pos",

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.operators.numbering import number_rows
+from keelson.operators.numbering import number_rows, prefix_sums
 
 _BYTE_CHARSET = "ISO-8859-1"
 
@@ -89,6 +89,32 @@ def split_lines(
     )
 
 
+def line_count(body: Column | str) -> Column:
+    """Number of lines :func:`split_lines` gives for a body, without splitting it."""
+    text = F.decode(F.col(body) if isinstance(body, str) else body, _BYTE_CHARSET)
+    newlines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    unterminated = (F.length(text) > 0) & ~text.endswith(F.lit("\n"))
+    return (newlines + F.when(unterminated, 1).otherwise(0)).cast("long")
+
+
+def number_file_lines(files: DataFrame, id_col: str = "file_id", body: str = "body", name: str = "n") -> DataFrame:
+    """Every line numbered from 1 in (file id, position) order: ``id, line_pos, n, line``.
+
+    The number of a line is the line count of all earlier files plus its
+    position, so only one narrow row per file (its id and line count) goes
+    through the distributed prefix sum.  Lines are split where their file was
+    read and joined to that small per-file table, which Spark broadcasts when
+    its measured size allows; the lines themselves are never sorted.
+    """
+    per_file = files.select(F.col(id_col), line_count(body).alias("_nl_lines"))
+    starts = prefix_sums(per_file, [id_col], "_nl_lines", name="_nl_start").select(id_col, "_nl_start")
+    lines = split_lines(files, body=body, keep=(id_col,))
+    numbered = lines.join(starts, id_col)
+    return numbered.select(
+        id_col, "line_pos", (F.col("_nl_start") + F.col("line_pos") + F.lit(1)).alias(name), "line"
+    )
+
+
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files on disk: ``path, modified_at, line_pos, line``.
 

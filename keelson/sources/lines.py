@@ -62,7 +62,9 @@ def split_lines(
     """One row per line of each file body: ``*keep, line_pos, [byte_offset,] line``.
 
     ``line`` is binary and excludes its 0x0A.  Lines of one file are produced
-    by the task that read the file, so no shuffle is involved.  The optional
+    by the task that read the file, so no shuffle is involved.  The outer
+    generator plus a null filter keeps Spark from inferring a ``size > 0``
+    filter that would split every body a second time.  The optional
     ``byte_offset`` is a running sum over the line lengths of the file; Spark
     has no array scan, so it is computed by an Arrow-batched pandas UDF that
     receives only the integer lengths, never the text.
@@ -75,14 +77,16 @@ def split_lines(
         )
         return pieces.select(
             *keep,
-            F.posexplode("_zipped").alias("line_pos", "_z"),
-        ).select(
+            F.posexplode_outer("_zipped").alias("line_pos", "_z"),
+        ).where(F.col("line_pos").isNotNull()).select(
             *keep,
             F.col("line_pos").cast("long").alias("line_pos"),
             F.col("_z.o").alias("byte_offset"),
             F.encode(F.col("_z.p"), _BYTE_CHARSET).alias("line"),
         )
-    return pieces.select(*keep, F.posexplode("_pieces").alias("line_pos", "_p")).select(
+    return pieces.select(*keep, F.posexplode_outer("_pieces").alias("line_pos", "_p")).where(
+        F.col("line_pos").isNotNull()
+    ).select(
         *keep,
         F.col("line_pos").cast("long").alias("line_pos"),
         F.encode(F.col("_p"), _BYTE_CHARSET).alias("line"),

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job with check SQL returns the same rows as DuckDB running that SQL.
 
 Runs on the sf0.01 tables and on the small copy with nulls, repeated rows and
 repeated keys.

@@ -195,12 +195,19 @@ FROM (SELECT row_number() OVER (ORDER BY arrived_at, conn_id, seq) AS n, conn_id
 
 
 def streamed_record_highs(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Samples that set a new record high of their series, in arrival order."""
+    """Samples that set a new record high of their series, in arrival order.
+
+    Each micro-batch runs the range-bucketed record filter and compares with
+    the series' record from earlier batches, kept as a small written table,
+    so a hot series is spread over many tasks in every batch.
+    """
     run = run_dir or new_work_dir(spark, "metric-records")
     stream = _replayed(host_metrics(spark, data_dir).select(*METRIC_COLUMNS), "received_at", run)
-    kept = jobs.record_stream(stream, SERIES, "value", ["received_at", "epoch_ms", "value"])
-    run_available(kept, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
-    return spark.read.schema(kept.schema).parquet(f"{run}/sink")
+    fn = jobs.record_batches(
+        SERIES, "value", ["received_at", "epoch_ms", "value"], f"{run}/kept", f"{run}/records"
+    )
+    run_available(stream, f"{run}/checkpoint", "append", batch_fn=fn)
+    return spark.read.parquet(f"{run}/kept").select(*METRIC_COLUMNS)
 
 
 STREAMED_RECORD_HIGHS_SQL = """

@@ -172,3 +172,18 @@ def test_audit_batches_on_a_stream(spark, odd):
     got = spark.read.parquet(f"{run}/audit").drop("batch_id")
     want = A.audited_requests(spark, odd)
     assert bag(got.toPandas()) == bag(want.toPandas())
+
+
+def test_record_batches_keep_records_across_restart(spark, odd):
+    run = new_work_dir(spark, "test-restart-record-batches")
+    table = M.host_metrics(spark, odd).select(*M.COLUMNS)
+    order = ["received_at", "epoch_ms", "value"]
+
+    def build(stream, checkpoint):
+        fn = jobs.record_batches(M.SERIES, "value", order, f"{run}/kept", f"{run}/records", "weakly_decreasing")
+        run_available(stream, checkpoint, "append", batch_fn=fn)
+
+    _run_in_two_parts(spark, table, "received_at", build, run)
+    got = spark.read.parquet(f"{run}/kept").select(*M.COLUMNS)
+    want = record_filter(table, "value", order, M.SERIES, "weakly_decreasing")
+    assert bag(got.toPandas()) == bag(want.select(*M.COLUMNS).toPandas())

@@ -92,3 +92,27 @@ SELECT host, metric, epoch_ms,
 FROM (SELECT host, metric, epoch_ms, (epoch_ms // 300000 - k) * 300000 AS s
       FROM host_metrics, (SELECT unnest([0, 1]) AS k))
 """
+
+
+def record_high_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (host, metric) series: samples, new record highs among them, and the highest value.
+
+    A series that keeps setting records is trending up; one with few records
+    after its start is stable.
+    """
+    df = host_metrics(spark, data_dir).select(*COLUMNS)
+    highs = record_filter(df, "value", SERIES_ORDER, SERIES, "strictly_increasing")
+    n_highs = highs.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_record_highs"))
+    totals = df.where(F.col("value").isNotNull()).groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.max("value").alias("max_value")
+    )
+    return totals.join(n_highs, SERIES).select(*SERIES, "n_samples", "n_record_highs", "max_value")
+
+
+RECORD_HIGH_COUNTS_SQL = f"""
+SELECT t.host, t.metric, t.n_samples, h.n_record_highs, t.max_value
+FROM (SELECT host, metric, CAST(count(*) AS BIGINT) AS n_samples, max(value) AS max_value
+      FROM host_metrics WHERE value IS NOT NULL GROUP BY host, metric) t
+JOIN (SELECT host, metric, CAST(count(*) AS BIGINT) AS n_record_highs FROM ({RECORD_HIGHS_SQL}) GROUP BY host, metric) h
+  ON t.host = h.host AND t.metric = h.metric
+"""

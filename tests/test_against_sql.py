@@ -56,6 +56,7 @@ BATCH = [
     (M.record_highs_or_ties, M.RECORD_HIGHS_OR_TIES_SQL),
     (M.record_lows_or_ties, M.RECORD_LOWS_OR_TIES_SQL),
     (M.samples_with_event_time, M.SAMPLES_WITH_EVENT_TIME_SQL),
+    (M.record_high_counts, M.RECORD_HIGH_COUNTS_SQL),
     (M.sliding_sample_windows, M.SLIDING_SAMPLE_WINDOWS_SQL),
     (R.score_as_key, R.SCORE_AS_KEY_SQL),
     (R.ratings_by_subject, R.RATINGS_BY_SUBJECT_SQL),

@@ -187,3 +187,45 @@ def test_record_batches_keep_records_across_restart(spark, odd):
     got = spark.read.parquet(f"{run}/kept").select(*M.COLUMNS)
     want = record_filter(table, "value", order, M.SERIES, "weakly_decreasing")
     assert bag(got.toPandas()) == bag(want.select(*M.COLUMNS).toPandas())
+
+
+def test_file_lines_stream_reads_each_file_once_across_restart(spark, odd):
+    from keelson.plans import text_files as TF
+    from keelson.sources import lines as L
+
+    run = new_work_dir(spark, "test-restart-file-lines")
+    files = TF.raw_files(spark, odd).select("file_id", "modified_at", "body")
+
+    def build(stream, checkpoint):
+        out = L.split_lines(stream, keep=("file_id", "modified_at"))
+        run_available(out, checkpoint, "append", sink_path=f"{run}/sink")
+
+    _run_in_two_parts(spark, files, "modified_at", build, run)
+    got = spark.read.parquet(f"{run}/sink").select("file_id", "line_pos", "line")
+    want = L.split_lines(files).select("file_id", "line_pos", "line")
+    assert bag(got.toPandas()) == bag(want.toPandas())
+
+
+def test_sliding_stats_resume_without_loss_or_repeats(spark, odd):
+    from keelson.plans import streams
+    from tests.helpers import duck
+
+    run = new_work_dir(spark, "test-restart-sliding")
+    table = FD.feed_lines(spark, odd).select("arrived_at", "line")
+    folder = f"{run}/source"
+
+    def start(files):
+        stream = replay.replay_stream(spark, table.schema, folder, files)
+        stats = jobs.windowed_text_stats(stream, "arrived_at", "line", "10 seconds", "1 second")
+        run_available(stats, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
+        return stats.schema
+
+    start(replay.stage_replay(table, "arrived_at", folder, 4, slices=[0, 1]))
+    files = replay.stage_replay(table, "arrived_at", folder, 4, slices=[2, 3])
+    replay.stage_end_marker(table, ["arrived_at"], folder)
+    schema = start(files)
+    got = wc.format_text_stats(spark.read.schema(schema).parquet(f"{run}/sink"))
+    want = duck(odd).execute(streams.SLIDING_FEED_TEXT_STATS_SQL).df()
+    from tests.helpers import assert_same
+
+    assert_same(got.toPandas(), want)

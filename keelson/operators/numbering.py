@@ -6,9 +6,10 @@ huge share of the data into one task.  Instead, the operators here
 
 1. draw a bounded random sample of the order key (one pass, ``M`` rows kept
    per task, so the driver receives at most ``M`` rows),
-2. turn its quantiles into literal boundaries and assign every row a bucket
-   with a binary search written as nested ``CASE`` expressions, so the
-   bucket is a pure, deterministic function of the row,
+2. turn its quantiles into one literal array of boundaries and assign every
+   row a bucket with a branchless binary search over that array, so the
+   bucket is a pure, deterministic function of the row and the generated
+   code does not grow with the number of buckets,
 3. compute what they need per (key, bucket) with ordinary windows, which
    spreads a hot key over many tasks, and
 4. carry in the totals or extremes of earlier buckets from a small

@@ -35,6 +35,27 @@ def utf8_text(binary: Column | str) -> Column:
     return F.make_valid_utf8(_col(binary).cast("string"))
 
 
+def decode_text(binary: Column | str, charset: str = "UTF-8") -> Column:
+    """Bytes to text in ``charset``.
+
+    UTF-8 replaces malformed input with U+FFFD.  Other charsets use Spark's
+    ``decode``, which accepts US-ASCII, ISO-8859-1 and the UTF-16/32 forms
+    and raises on malformed input unless the session sets
+    ``spark.sql.legacy.codingErrorAction`` (and, for other JVM charsets,
+    ``spark.sql.legacy.javaCharsets``); this library never sets them.
+    """
+    if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
+        return utf8_text(binary)
+    return F.decode(_col(binary), charset)
+
+
+def encode_text(text: Column | str, charset: str = "UTF-8") -> Column:
+    """Text to bytes in ``charset`` (UTF-8 directly, others through Spark's ``encode``)."""
+    if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
+        return utf8_bytes(text)
+    return F.encode(_col(text), charset)
+
+
 def utf8_bytes(text: Column | str) -> Column:
     """UTF-8 encoding of a string column."""
     return _col(text).cast("binary")

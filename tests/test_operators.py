@@ -387,3 +387,18 @@ def test_lookup_join_broadcasts_only_small_lookups(spark):
     assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in big._jdf.queryExecution().analyzed().toString()
     assert sorted((r.status or 0, r.category or "") for r in big.collect()) == [(0, ""), (200, "success"), (404, "client_error")]
+
+
+def test_decode_and_encode_other_charsets(spark):
+    from keelson.functions.text import decode_text, encode_text
+
+    df = spark.createDataFrame([("héllo",)], "t string")
+    row = df.select(
+        encode_text("t", "UTF-16LE").alias("u16"), encode_text("t", "ISO-8859-1").alias("latin"), encode_text("t").alias("u8")
+    ).first()
+    assert bytes(row.u16) == "héllo".encode("utf-16-le")
+    assert bytes(row.latin) == "héllo".encode("latin-1")
+    back = spark.createDataFrame([(row.u16, row.latin, bytearray(b"A\xff"))], "a binary, b binary, c binary").select(
+        decode_text("a", "UTF-16LE").alias("a"), decode_text("b", "ISO-8859-1").alias("b"), decode_text("c").alias("c")
+    ).first()
+    assert (back.a, back.b, back.c) == ("héllo", "héllo", "A�")

@@ -57,12 +57,6 @@ def log_tap(
     return df
 
 
-def observed_count(df: DataFrame, name: str = "n_rows") -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in when ``df`` is evaluated by any action."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias(name)), obs
-
-
 def lit_row(spark: SparkSession, **values: Column | int | str) -> DataFrame:
     """A one-row DataFrame of literal values (for reporting a scalar result)."""
     return spark.range(1).select(

@@ -229,3 +229,22 @@ def test_sliding_stats_resume_without_loss_or_repeats(spark, odd):
     from tests.helpers import assert_same
 
     assert_same(got.toPandas(), want)
+
+
+def test_replay_delivers_batches_in_arrival_order(spark, odd):
+    run = new_work_dir(spark, "test-replay-order")
+    table = A.access_log(spark, odd)
+    folder = f"{run}/source"
+    files = replay.stage_replay(table, "received_at", folder, 4)
+    stream = replay.replay_stream(spark, table.schema, folder, files)
+
+    def span(batch, batch_id):
+        return batch.agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("n")
+        )
+
+    run_available(stream, f"{run}/checkpoint", "append", batch_fn=batch_log_writer(f"{run}/spans", span))
+    spans = spark.read.parquet(f"{run}/spans").where("n > 0").orderBy("batch_id").collect()
+    assert len(spans) >= 3
+    assert all(a.last < b.first for a, b in zip(spans, spans[1:]))
+    assert sum(s.n for s in spans) == table.count()

@@ -1,0 +1 @@
+"""Structured Streaming jobs: running aggregates, leaderboards, numbering and record filters."""

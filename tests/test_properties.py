@@ -87,3 +87,55 @@ def test_wc_words_match_split_rule(spark, lines):
     got = [r[0] for r in df.select(line_word_count("l")).collect()]
     want = [len(_RUN.findall(s)) + (1 if _INDENTED.search(s) else 0) for s in lines]
     assert got == want
+
+
+bodies = st.lists(
+    st.binary(max_size=40) | st.sampled_from([b"\n", b"\r\n", b" \t", b"\xff\xfe", b"\xc3\xa9"]),
+    max_size=8,
+).map(b"".join)
+
+
+@SETTINGS
+@given(files=st.lists(bodies, min_size=1, max_size=6))
+def test_split_lines_and_file_stats_match_python(spark, files):
+    from keelson.operators import text as wc
+    from keelson.sources import lines as L
+
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(files)], "file_id long, body binary")
+    got = sorted((r.file_id, r.line_pos, r.byte_offset, bytes(r.line)) for r in L.split_lines(df, with_offsets=True).collect())
+    want = []
+    for i, body in enumerate(files):
+        parts = body.split(b"\n")
+        if parts[-1] == b"":
+            parts.pop()
+        offset = 0
+        for pos, line in enumerate(parts):
+            want.append((i, pos, offset, line))
+            offset += len(line) + 1
+    assert got == sorted(want)
+    stats = {r.file_id: (r.n_lines, r.n_words, r.n_bytes) for r in wc.file_text_stats(df, keep=["file_id"]).collect()}
+    for i, body in enumerate(files):
+        pieces = body.split(b"\n")
+        elements = [p + b"\n" for p in pieces[:-1]] + ([pieces[-1]] if pieces[-1] else [])
+        words = 0
+        for e in elements:
+            text = e.decode("utf-8", "replace")
+            words += len(_RUN.findall(text)) + (1 if _INDENTED.search(text) else 0)
+        assert stats[i] == (len(elements), words, len(body))
+
+
+@SETTINGS
+@given(micros=st.lists(st.integers(-2_000_000_000_000_000, 4_000_000_000_000_000), min_size=1, max_size=20))
+def test_utc_format_matches_python(spark, micros):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from keelson.functions.time import utc_iso_millis
+
+    df = spark.createDataFrame([(m,) for m in micros], "m long").select(F.timestamp_micros("m").alias("ts"), "m")
+    got = {r.m: r.s for r in df.select("m", utc_iso_millis("ts").alias("s")).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    for m in micros:
+        t = epoch + dt.timedelta(microseconds=m)
+        assert got[m] == t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}"

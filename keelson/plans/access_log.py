@@ -447,3 +447,57 @@ SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, CAST(coun
        / CAST(count(*) AS DOUBLE) AS percent_late
 FROM access_log GROUP BY 1, 2
 """
+
+
+def latency_percentiles(spark: SparkSession, data_dir: str, window: str = "15 minutes") -> DataFrame:
+    """Exact p50 and p99 latency per server and window (nearest rank), for incident review.
+
+    The p-th percentile of n values is the value at rank ceil(p * n) in
+    ascending order.  Ranks come from the range-bucketed numbering and counts
+    from a partial aggregate, so no server's latencies are gathered into one
+    task, as an exact ``percentile`` aggregate would do.
+    """
+    df = access_log(spark, data_dir).where(F.col("latency_ms").isNotNull())
+    df = df.select(
+        "host",
+        "latency_ms",
+        "request_id",
+        "received_at",
+        windows.window_column("ts", window).alias("_w"),
+    ).select(
+        "host",
+        "latency_ms",
+        "request_id",
+        "received_at",
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+    )
+    keys = ["host", "window_start"]
+    ranked = number_rows(df, ["latency_ms", "request_id", "received_at"], partition_by=keys, name="_rank")
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_requests"))
+    joined = ranked.join(counts, keys)
+
+    def at_rank(p: float):
+        target = F.ceil(F.lit(p) * F.col("n_requests"))
+        return F.max(F.when(F.col("_rank") == target, F.col("latency_ms")))
+
+    return joined.groupBy("window_start", "window_end", "host", "n_requests").agg(
+        at_rank(0.5).alias("p50_latency_ms"), at_rank(0.99).alias("p99_latency_ms")
+    )
+
+
+LATENCY_PERCENTILES_SQL = """
+WITH r AS (
+  SELECT host, latency_ms,
+         to_timestamp((epoch_us(ts) // 900000000 * 900)::DOUBLE) AS window_start,
+         to_timestamp((epoch_us(ts) // 900000000 * 900 + 900)::DOUBLE) AS window_end,
+         row_number() OVER (PARTITION BY host, epoch_us(ts) // 900000000
+                            ORDER BY latency_ms, request_id, received_at) AS rk,
+         count(*) OVER (PARTITION BY host, epoch_us(ts) // 900000000) AS n
+  FROM access_log WHERE latency_ms IS NOT NULL
+)
+SELECT window_start, window_end, host, CAST(n AS BIGINT) AS n_requests,
+       max(CASE WHEN rk = ceil(0.5 * n) THEN latency_ms END) AS p50_latency_ms,
+       max(CASE WHEN rk = ceil(0.99 * n) THEN latency_ms END) AS p99_latency_ms
+FROM r GROUP BY window_start, window_end, host, n
+"""

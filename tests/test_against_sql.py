@@ -43,6 +43,7 @@ BATCH = [
     (A.count_and_discard, A.COUNT_AND_DISCARD_SQL),
     (A.audited_requests, A.AUDITED_REQUESTS_SQL),
     (A.late_arrivals_per_hour, A.LATE_ARRIVALS_PER_HOUR_SQL),
+    (A.latency_percentiles, A.LATENCY_PERCENTILES_SQL),
     (FD.text_stats_per_connection, FD.TEXT_STATS_PER_CONNECTION_SQL),
     (TF.blobs, TF.BLOBS_SQL),
     (TF.files_by_size, TF.FILES_BY_SIZE_SQL),

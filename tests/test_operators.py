@@ -402,3 +402,14 @@ def test_decode_and_encode_other_charsets(spark):
         decode_text("a", "UTF-16LE").alias("a"), decode_text("b", "ISO-8859-1").alias("b"), decode_text("c").alias("c")
     ).first()
     assert (back.a, back.b, back.c) == ("héllo", "héllo", "A�")
+
+
+def test_read_text_files_from_disk(spark, tmp_path):
+    # Made-up files: CRLF, a blank line, no final newline, a bad byte, and an empty file.
+    (tmp_path / "a.txt").write_bytes(b"one\r\n\ntwo")
+    (tmp_path / "b.txt").write_bytes(b"\xffthree\n")
+    (tmp_path / "c.txt").write_bytes(b"")
+    got = sorted(
+        (r.path.rsplit("/", 1)[-1], r.line_pos, bytes(r.line)) for r in L.read_text_files(spark, str(tmp_path)).collect()
+    )
+    assert got == [("a.txt", 0, b"one\r"), ("a.txt", 1, b""), ("a.txt", 2, b"two"), ("b.txt", 0, b"\xffthree")]

@@ -30,8 +30,10 @@ from pyspark.sql import types as T
 
 from keelson.session import default_buckets
 
-# Longest string or binary prefix kept in a sampled boundary value.
-_BOUNDARY_PREFIX = 256
+# Longest string or binary prefix kept in a sampled boundary value, and the
+# most bytes of such prefixes one boundary sample may hold.
+_BOUNDARY_PREFIX = 1024
+_MAX_SAMPLE_TEXT_BYTES = 64 << 20
 # Sample rows drawn per bucket when choosing boundaries, and the most rows
 # a boundary sample may bring to the driver.
 _SAMPLES_PER_BUCKET = 24
@@ -129,14 +131,21 @@ def range_boundaries(
     """Up to ``n_buckets - 1`` increasing boundary rows of the order key.
 
     One pass over the (pruned) key columns keeps a uniform random sample of at
-    most ``n_buckets * 24`` rows (and never more than 200,000); only that
-    bounded sample reaches the driver.
+    most ``n_buckets * 24`` rows (never more than 200,000, and fewer when the
+    key holds text, whose sampled prefixes are capped at 1 KB and 64 MB in
+    all); only that bounded sample reaches the driver.
     """
     if n_buckets <= 1:
         return []
+    key = _key_column(df, order, truncate=True)
     m = min(n_buckets * _SAMPLES_PER_BUCKET, _MAX_SAMPLE_ROWS)
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    parts = key_type.fields if isinstance(key_type, T.StructType) else [T.StructField("k", key_type)]
+    n_text = sum(isinstance(f.dataType, (T.StringType, T.BinaryType)) for f in parts)
+    if n_text:
+        m = min(m, max(n_buckets, _MAX_SAMPLE_TEXT_BYTES // (n_text * _BOUNDARY_PREFIX)))
     sample = (
-        df.select(_key_column(df, order, truncate=True).alias("k"))
+        df.select(key.alias("k"))
         .withColumn("r", F.rand(seed))
         .orderBy("r")
         .limit(m)

@@ -27,10 +27,13 @@ def window_column(ts: Column | str, size: str, slide: str | None = None) -> Colu
 def assign_windows(
     df: DataFrame, ts: Column | str, size: str, slide: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row and covering window: ``*keep, window_start, window_end``."""
-    cols = list(keep) if keep else [F.col(c) for c in df.columns]
+    """One row per row and covering window: ``*keep, window_start, window_end``.
+
+    ``keep`` defaults to every column of ``df``.
+    """
+    cols = list(keep) or df.columns
     return df.select(*cols, window_column(ts, size, slide).alias("_w")).select(
-        *[c for c in (keep or df.columns)],
+        *cols,
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
     )

@@ -30,6 +30,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/keelson/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh work folder and return the written table.
+
+    Later steps then start from files on the shared file system: nothing upstream
+    runs twice, and a lost executor costs only its own tasks.
+    """
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

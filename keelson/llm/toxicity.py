@@ -169,12 +169,12 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["feature", "clean", "toxic"])
 
 
-def _fit(values: np.ndarray, toxic: np.ndarray, rounds: int = 600, rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam on all rows at once."""
-    weights, mean, square = (np.zeros(values.shape[1] + 1) for _ in range(3))
+def _fit(values: np.ndarray, toxic: np.ndarray, rounds: int = 300, rate: float = 0.05) -> tuple[np.ndarray, float]:
+    """Logistic regression by Adam on all rows at once, in single precision throughout."""
+    weights, mean, square = (np.zeros(values.shape[1] + 1, np.float32) for _ in range(3))
     for turn in range(1, rounds + 1):
         error = (1 / (1 + np.exp(-np.clip(values @ weights[:-1] + weights[-1], -30, 30))) - toxic) / len(toxic)
-        slope = np.append(values.T @ error + 1e-4 * weights[:-1], error.sum())
+        slope = np.append(error @ values + np.float32(1e-4) * weights[:-1], error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.999**turn)) + 1e-8)
     return weights[:-1], float(weights[-1])

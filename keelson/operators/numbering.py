@@ -4,19 +4,14 @@ A global row number (``row_number()`` with no partition) or a per-key running
 value (a window partitioned by a key that holds a third of the rows) puts a
 huge share of the data into one task.  Instead, the operators here
 
-1. draw a bounded random sample of the order key (one pass, ``M`` rows kept
-   per task, so the driver receives at most ``M`` rows),
-2. turn its quantiles into one literal array of boundaries and assign every
-   row a bucket with a branchless binary search over that array, so the
-   bucket is a pure, deterministic function of the row and the generated
-   code does not grow with the number of buckets,
-3. compute what they need per (key, bucket) with ordinary windows, which
+1. range-partition the rows by the order and write them once, with the number
+   of their partition as their bucket,
+2. compute what they need per (key, bucket) with ordinary windows, which
    spreads a hot key over many tasks, and
-4. carry in the totals or extremes of earlier buckets from a small
+3. carry in the totals or extremes of earlier buckets from a small
    per-(key, bucket) summary table.
 
-The bucket only has to be a non-decreasing function of the order, so ties
-may share a bucket and any boundary values are valid split points.
+Rows that tie in the whole order share a bucket.
 """
 
 from __future__ import annotations
@@ -26,19 +21,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from keelson.session import default_buckets
-
-# Longest string or binary prefix kept in a sampled boundary value, and the
-# most bytes of such prefixes one boundary sample may hold.
-_BOUNDARY_PREFIX = 1024
-_MAX_SAMPLE_TEXT_BYTES = 64 << 20
-# Sample rows drawn per bucket when choosing boundaries, and the most rows
-# a boundary sample may bring to the driver.
-_SAMPLES_PER_BUCKET = 24
-_MAX_SAMPLE_ROWS = 200_000
 
+from keelson.session import default_buckets, written
 
 @dataclass(frozen=True)
 class OrderKey:
@@ -73,169 +57,20 @@ def sort_columns(order: Sequence[OrderKey | str]) -> list[Column]:
     return out
 
 
-def _ascending_parts(df: DataFrame, key: OrderKey) -> list[Column]:
-    """Columns whose ascending, nulls-first order is monotone in ``key``'s order."""
-    dtype = df.schema[key.col].dataType
-    c = F.col(key.col)
-    parts: list[Column] = []
-    if key.nulls_last:
-        parts.append(c.isNull())
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        c = F.unix_micros(c.cast("timestamp"))
-        dtype = T.LongType()
-    elif isinstance(dtype, T.DateType):
-        c = F.unix_date(c)
-        dtype = T.IntegerType()
-    elif isinstance(dtype, T.BooleanType):
-        c = c.cast("int")
-        dtype = T.IntegerType()
-    if key.descending:
-        if isinstance(dtype, (T.FloatType, T.DoubleType)):
-            parts.append(~F.isnan(c))
-            parts.append(-F.when(F.isnan(c), F.lit(0.0)).otherwise(c))
-        elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-            parts.append(-c.cast("long"))
-        elif isinstance(dtype, (T.LongType, T.DecimalType)):
-            parts.append(-c.cast("double"))
-        else:
-            raise TypeError(f"descending range buckets need a numeric or time column, not {dtype}")
-    else:
-        parts.append(c)
-    return parts
-
-
-def _key_column(df: DataFrame, order: Sequence[OrderKey | str], truncate: bool) -> Column:
-    """The order as one comparable value: the column itself, or a struct of several."""
-    fields = []
-    i = 0
-    for k in _as_keys(order):
-        for p in _ascending_parts(df, k):
-            fields.append((p, f"k{i}"))
-            i += 1
-    if truncate:
-        probe = df.select(*[p.alias(n) for p, n in fields]).schema
-        shortened = []
-        for (p, n), f in zip(fields, probe.fields):
-            if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-                p = F.substring(p, 1, _BOUNDARY_PREFIX)
-            shortened.append((p, n))
-        fields = shortened
-    if len(fields) == 1:
-        return fields[0][0]
-    return F.struct(*[p.alias(n) for p, n in fields])
-
-
-def range_boundaries(
-    df: DataFrame, order: Sequence[OrderKey | str], n_buckets: int, seed: int = 17
-) -> list:
-    """Up to ``n_buckets - 1`` increasing boundary rows of the order key.
-
-    One pass over the (pruned) key columns keeps a uniform random sample of at
-    most ``n_buckets * 24`` rows (never more than 200,000, and fewer when the
-    key holds text, whose sampled prefixes are capped at 1 KB and 64 MB in
-    all); only that bounded sample reaches the driver.
-    """
-    if n_buckets <= 1:
-        return []
-    key = _key_column(df, order, truncate=True)
-    m = min(n_buckets * _SAMPLES_PER_BUCKET, _MAX_SAMPLE_ROWS)
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    parts = key_type.fields if isinstance(key_type, T.StructType) else [T.StructField("k", key_type)]
-    n_text = sum(isinstance(f.dataType, (T.StringType, T.BinaryType)) for f in parts)
-    if n_text:
-        m = min(m, max(n_buckets, _MAX_SAMPLE_TEXT_BYTES // (n_text * _BOUNDARY_PREFIX)))
-    sample = (
-        df.select(key.alias("k"))
-        .withColumn("r", F.rand(seed))
-        .orderBy("r")
-        .limit(m)
-        .orderBy("k")
-        .select("k")
-        .collect()
-    )
-    keys = [row.k for row in sample]
-    if not keys:
-        return []
-    bounds = []
-    for i in range(1, n_buckets):
-        b = keys[(i * len(keys)) // n_buckets]
-        if not bounds or bounds[-1] != b:
-            bounds.append(b)
-    return bounds
-
-
-def _sql_literal(value, dtype: T.DataType) -> str:
-    """A SQL literal of ``value`` with type ``dtype``; text goes through hex, so nothing needs escaping."""
-    if value is None:
-        return f"CAST(NULL AS {dtype.simpleString()})"
-    if isinstance(dtype, T.StructType):
-        parts = ", ".join(
-            f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(tuple(value), dtype.fields)
-        )
-        return f"named_struct({parts})"
-    if isinstance(dtype, T.BinaryType):
-        return f"X'{bytes(value).hex()}'"
-    if isinstance(dtype, T.StringType):
-        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
-    if isinstance(dtype, T.BooleanType):
-        return "true" if value else "false"
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return f"CAST('{value!r}' AS {dtype.simpleString()})".replace("'nan'", "'NaN'").replace(
-            "'inf'", "'Infinity'"
-        ).replace("'-inf'", "'-Infinity'")
-    return f"CAST('{value}' AS {dtype.simpleString()})"
-
-
-def bucket_columns(key: str, key_type: T.DataType, bounds: list, name: str) -> list[tuple[str, Column]]:
-    """Columns to add, in order, so that ``name`` is the bucket id in ``[0, len(bounds)]``.
-
-    The bucket is how many boundaries are <= the key.  The boundaries form one
-    literal array and a branchless binary search takes log2(len) steps, each
-    ``pos += step if bounds[pos + step - 1] <= key``; every step is its own
-    small column, so generated code stays the same size for any bucket count.
-    A null key (nulls sort first) makes no step and lands in bucket 0.
-    """
-    if not isinstance(key_type, T.StructType):
-        bounds = [b for b in bounds if b is not None]
-    if not bounds:
-        return [(name, F.lit(0))]
-    array = F.expr("array(" + ", ".join(_sql_literal(b, key_type) for b in bounds) + ")")
-    arr_col = f"{name}_bounds"
-    cols: list[tuple[str, Column]] = [(arr_col, array)]
-    step = 1
-    while step * 2 <= len(bounds):
-        step *= 2
-    pos = F.lit(0)
-    i = 0
-    while step >= 1:
-        probe = F.get(F.col(arr_col), pos + F.lit(step - 1))
-        moved = pos + F.when(probe <= F.col(key), F.lit(step)).otherwise(F.lit(0))
-        col_name = f"{name}_s{i}"
-        cols.append((col_name, moved))
-        pos = F.col(col_name)
-        step //= 2
-        i += 1
-    cols.append((name, pos))
-    return cols
-
-
 def with_buckets(
     df: DataFrame,
     order: Sequence[OrderKey | str],
     name: str = "_bucket",
     n_buckets: int | None = None,
 ) -> DataFrame:
-    """Add an order-preserving bucket column (see module doc)."""
+    """Write ``df`` range-partitioned by ``order``; the partition's number is its order-preserving bucket.
+
+    Writing fixes the buckets: everything computed from them later sees the same ones,
+    also when a lost executor's tasks run again.
+    """
     n = n_buckets or default_buckets(df.sparkSession)
-    bounds = range_boundaries(df, order, n)
-    # The key is computed once per row, then compared at each search level.
-    keyed = df.withColumn("_rb_key", _key_column(df, order, truncate=False))
-    key_type = keyed.schema["_rb_key"].dataType
-    added = bucket_columns("_rb_key", key_type, bounds, name)
-    for col_name, expr in added:
-        keyed = keyed.withColumn(col_name, expr)
-    helpers = [c for c, _ in added if c != name]
-    return keyed.withColumn(name, F.col(name).cast("int")).drop("_rb_key", *helpers)
+    ranged = df.repartitionByRange(n, *sort_columns(order))
+    return written(ranged.withColumn(name, F.spark_partition_id()), "buckets")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

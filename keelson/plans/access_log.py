@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.text import split_pattern_pieces
 from keelson.operators import keyed, ordering, windows
-from keelson.operators.lookup import lookup_join
 from keelson.operators.numbering import desc, number_rows, record_filter
 from keelson.session import new_work_dir, read_table
 from keelson.sources import sinks
@@ -205,8 +203,9 @@ def requests_by_status_category(spark: SparkSession, data_dir: str) -> DataFrame
     """Request count and share per status category from the status-code lookup."""
     log = access_log(spark, data_dir).select("status")
     codes = read_table(spark, data_dir, "status_codes").select("code", "category")
-    joined = lookup_join(log, codes, log["status"] == codes["code"])
-    counts = joined.groupBy("category").agg(F.count(F.lit(1)).alias("n_requests"))
+    by_status = log.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    joined = by_status.join(codes, by_status["status"] == codes["code"], "left")
+    counts = joined.groupBy("category").agg(F.sum("n").alias("n_requests"))
     # One row per category: the total is a window over a handful of rows.
     total = F.sum("n_requests").over(Window.partitionBy())
     return counts.select(
@@ -336,7 +335,7 @@ REQUEST_ROUTES_SQL = "SELECT request_id, split_part(path, '?', 1) AS route FROM
 
 def path_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per non-empty '/'-separated segment of each request's route."""
-    df = access_log(spark, data_dir).select("request_id", split_pattern_pieces(route(), "/").alias("_s"))
+    df = access_log(spark, data_dir).select("request_id", F.regexp_extract_all(route(), F.lit("[^/]+"), F.lit(0)).alias("_s"))
     return df.select("request_id", F.posexplode("_s").alias("_p", "segment")).select(
         "request_id", (F.col("_p") + 1).cast("int").alias("seg_pos"), "segment"
     )

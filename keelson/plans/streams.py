@@ -32,33 +32,24 @@ from keelson.streaming.runner import (
     latest_batch,
     latest_per_key,
     read_batch_log,
-    run_available,
 )
 
 N_SLICES = 4
 
 
 def _replayed(
-    table: DataFrame,
-    arrival: str,
-    run_dir: str,
-    end_marker: tuple[str, ...] = (),
-    n_slices: int = N_SLICES,
-) -> DataFrame:
-    """Stage ``table`` in ``arrival`` order under ``run_dir`` and stream it back."""
-    spark = table.sparkSession
-    folder = f"{run_dir}/source"
-    files = replay.stage_replay(table, arrival, folder, n_slices)
-    if end_marker:
-        replay.stage_end_marker(table, end_marker, folder)
-    return replay.replay_stream(spark, table.schema, folder, files)
+    table: DataFrame, arrival: str, run_dir: str, end_marker: tuple[str, ...] = (), n_slices: int = N_SLICES
+) -> replay.Replay:
+    """``table`` as it arrives, its slices kept under ``run_dir``."""
+    return replay.Replay(table, arrival, f"{run_dir}/source", n_slices, end_marker)
 
 
 def replayed_access_log(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The access log replayed as a finite stream in arrival order, as delivered."""
     run = run_dir or new_work_dir(spark, "replay")
-    stream = _replayed(access_log(spark, data_dir), "received_at", run)
-    run_available(stream, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
+    source = _replayed(access_log(spark, data_dir), "received_at", run)
+    stream = source.stream
+    source.run(stream, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
     return spark.read.schema(stream.schema).parquet(f"{run}/sink")
 
 
@@ -69,20 +60,22 @@ def streamed_file_lines(spark: SparkSession, data_dir: str, run_dir: str | None
     """Lines of files as they land, each stamped with its file's arrival time."""
     run = run_dir or new_work_dir(spark, "file-lines")
     files = raw_files(spark, data_dir).select("file_id", "modified_at", "body")
-    stream = _replayed(files, "modified_at", run)
+    source = _replayed(files, "modified_at", run)
+    stream = source.stream
     lines = L.split_lines(stream, keep=("file_id", "modified_at")).select(
         "file_id", "line_pos", "line", F.col("modified_at").alias("arrived_at")
     )
-    run_available(lines, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
+    source.run(lines, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
     return spark.read.schema(lines.schema).parquet(f"{run}/sink")
 
 
 def running_feed_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count per word of the feed; the final counts after all lines."""
     run = run_dir or new_work_dir(spark, "feed-words")
-    stream = _replayed(feed_lines(spark, data_dir).select("arrived_at", "line"), "arrived_at", run)
+    source = _replayed(feed_lines(spark, data_dir).select("arrived_at", "line"), "arrived_at", run)
+    stream = source.stream
     counts = jobs.running_word_count(stream, "line")
-    run_available(counts, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
+    source.run(counts, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
     return latest_per_key(read_batch_log(spark, f"{run}/updates"), ["word"])
 
 
@@ -99,9 +92,10 @@ def sliding_feed_text_stats(spark: SparkSession, data_dir: str, run_dir: str | N
     """
     run = run_dir or new_work_dir(spark, "feed-sliding")
     table = feed_lines(spark, data_dir).select("arrived_at", "line")
-    stream = _replayed(table, "arrived_at", run, end_marker=("arrived_at",))
+    source = _replayed(table, "arrived_at", run, end_marker=("arrived_at",))
+    stream = source.stream
     stats = jobs.windowed_text_stats(stream, "arrived_at", "line", "10 seconds", "1 second")
-    run_available(stats, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
+    source.run(stats, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
     out = spark.read.schema(stats.schema).parquet(f"{run}/sink")
     return wc.format_text_stats(out)
 
@@ -123,9 +117,10 @@ FROM w GROUP BY s
 def running_feed_text_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running line, word and byte totals of the feed; the totals after all lines."""
     run = run_dir or new_work_dir(spark, "feed-totals")
-    stream = _replayed(feed_lines(spark, data_dir).select("arrived_at", "line"), "arrived_at", run)
+    source = _replayed(feed_lines(spark, data_dir).select("arrived_at", "line"), "arrived_at", run)
+    stream = source.stream
     totals = jobs.running_text_stats(stream, "line")
-    run_available(totals, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
+    source.run(totals, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
     return wc.format_text_stats(latest_batch(read_batch_log(spark, f"{run}/updates")))
 
 
@@ -148,9 +143,10 @@ def on_time_request_counts(
     """
     run = run_dir or new_work_dir(spark, "late-data")
     table = access_log(spark, data_dir).select("ts", "received_at")
-    stream = _replayed(table, "received_at", run, end_marker=("ts", "received_at"))
+    source = _replayed(table, "received_at", run, end_marker=("ts", "received_at"))
+    stream = source.stream
     counts = jobs.watermarked_window_counts(stream, "ts", "1 hour", delay).withColumnRenamed("n", "n_requests")
-    run_available(counts, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
+    source.run(counts, f"{run}/checkpoint", "append", sink_path=f"{run}/sink")
     return spark.read.schema(counts.schema).parquet(f"{run}/sink")
 
 
@@ -158,14 +154,15 @@ def running_server_totals(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Running requests and bytes per server; the totals after all rows."""
     run = run_dir or new_work_dir(spark, "server-totals")
     table = access_log(spark, data_dir).select("host", "bytes_sent", "received_at")
-    stream = _replayed(table, "received_at", run)
+    source = _replayed(table, "received_at", run)
+    stream = source.stream
     totals = jobs.running_aggregate(
         stream,
         ["host"],
         F.count(F.lit(1)).alias("n_requests"),
         F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("long").alias("total_bytes"),
     )
-    run_available(totals, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
+    source.run(totals, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
     return latest_per_key(read_batch_log(spark, f"{run}/updates"), ["host"])
 
 
@@ -179,9 +176,10 @@ def numbered_feed_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     """Feed lines numbered from 1 in arrival order, the count carried across batches."""
     run = run_dir or new_work_dir(spark, "feed-numbered")
     table = feed_lines(spark, data_dir).select("conn_id", "seq", "arrived_at", "line")
-    stream = _replayed(table, "arrived_at", run)
+    source = _replayed(table, "arrived_at", run)
+    stream = source.stream
     fn = jobs.numbering_batches(["arrived_at", "conn_id", "seq"], f"{run}/numbered", f"{run}/counts")
-    run_available(stream, f"{run}/checkpoint", "append", batch_fn=fn)
+    source.run(stream, f"{run}/checkpoint", "append", batch_fn=fn)
     out = spark.read.parquet(f"{run}/numbered")
     return out.select(
         "n", "conn_id", "seq", F.concat(F.col("n").cast("string"), F.lit("\t"), F.col("line")).alias("numbered")
@@ -202,11 +200,12 @@ def streamed_record_highs(spark: SparkSession, data_dir: str, run_dir: str | Non
     so a hot series is spread over many tasks in every batch.
     """
     run = run_dir or new_work_dir(spark, "metric-records")
-    stream = _replayed(host_metrics(spark, data_dir).select(*METRIC_COLUMNS), "received_at", run)
+    source = _replayed(host_metrics(spark, data_dir).select(*METRIC_COLUMNS), "received_at", run)
+    stream = source.stream
     fn = jobs.record_batches(
         SERIES, "value", ["received_at", "epoch_ms", "value"], f"{run}/kept", f"{run}/records"
     )
-    run_available(stream, f"{run}/checkpoint", "append", batch_fn=fn)
+    source.run(stream, f"{run}/checkpoint", "append", batch_fn=fn)
     return spark.read.parquet(f"{run}/kept").select(*METRIC_COLUMNS)
 
 
@@ -224,10 +223,11 @@ def running_top_clients(
 ) -> DataFrame:
     """Leaderboard of the k most active clients, kept up to date per batch; the final board."""
     run = run_dir or new_work_dir(spark, "top-clients")
-    stream = _replayed(access_log(spark, data_dir).select("client_ip", "received_at"), "received_at", run)
+    source = _replayed(access_log(spark, data_dir).select("client_ip", "received_at"), "received_at", run)
+    stream = source.stream
     counts = jobs.running_aggregate(stream, ["client_ip"], F.count(F.lit(1)).alias("n_requests"))
     fn = jobs.leaderboard_batches("client_ip", "n_requests", k, f"{run}/boards")
-    run_available(counts, f"{run}/checkpoint", "update", batch_fn=fn)
+    source.run(counts, f"{run}/checkpoint", "update", batch_fn=fn)
     board = latest_batch(read_batch_log(spark, f"{run}/boards"))
     return board.select(F.col("rank").cast("int").alias("rank"), "client_ip", "n_requests")
 
@@ -239,7 +239,8 @@ def streamed_hourly_error_rate(spark: SparkSession, data_dir: str, run_dir: str
     still updates it.  State holds one small row per hour.
     """
     run = run_dir or new_work_dir(spark, "hourly-errors")
-    stream = _replayed(access_log(spark, data_dir).select("ts", "status", "received_at"), "received_at", run)
+    source = _replayed(access_log(spark, data_dir).select("ts", "status", "received_at"), "received_at", run)
+    stream = source.stream
     agg = jobs.running_aggregate(stream, [F.window("ts", "1 hour").alias("_w")], *match_counts(is_error()))
     updates = agg.select(
         F.col("_w.start").alias("window_start"),
@@ -247,7 +248,7 @@ def streamed_hourly_error_rate(spark: SparkSession, data_dir: str, run_dir: str
         F.col("_total").cast("long").alias("n_requests"),
         (F.lit(100.0) * F.col("_matching").cast("double") / F.col("_total").cast("double")).alias("percent"),
     )
-    run_available(updates, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
+    source.run(updates, f"{run}/checkpoint", "update", batch_fn=batch_log_writer(f"{run}/updates"))
     return latest_per_key(read_batch_log(spark, f"{run}/updates"), ["window_start"]).select(
         "window_start", "window_end", "n_requests", "percent"
     )

@@ -46,10 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def default_buckets(spark: SparkSession, cap: int = 8192) -> int:
-    """Bucket count for range-split operators: the shuffle width, capped."""
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    except ValueError:
-        n = 200
-    return max(1, min(cap, n))
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for range-split operators: the session's shuffle width."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever file system ``path`` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

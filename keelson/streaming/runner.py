@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +22,14 @@ def run_available(
     output_mode: str = "append",
     sink_path: str | None = None,
     batch_fn: BatchFn | None = None,
-    timeout_s: float = 3600,
+    timeout_s: float | None = None,
 ) -> None:
     """Process everything available now, then stop.
 
     Writes to a Parquet sink at ``sink_path`` (append mode) or calls
     ``batch_fn(batch_df, batch_id)`` per micro-batch.  Progress is kept under
-    ``checkpoint``; running again with the same checkpoint resumes.
+    ``checkpoint``; running again with the same checkpoint resumes.  Waits until
+    the query ends unless ``timeout_s`` is given.
     """
     writer = (
         df.writeStream.option("checkpointLocation", checkpoint)
@@ -44,7 +44,7 @@ def run_available(
         raise ValueError("give sink_path or batch_fn")
     query = writer.start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()
@@ -81,12 +81,10 @@ def latest_batch(log: DataFrame, batch: str = "batch_id") -> DataFrame:
 
 
 def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of the newest logged batch older than ``batch_id``, or None if there is none."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        # Nothing has been logged yet.
+    """Rows of the newest logged batch older than ``batch_id``, or None before the first batch."""
+    if batch_id == 0:
         return None
+    log = spark.read.parquet(path)
     older = log.where(F.col("batch_id") < batch_id)
     newest = older.agg(F.max("batch_id")).first()[0]
     if newest is None:

@@ -377,18 +377,6 @@ def test_pane_index_from_update_log(spark):
     assert got == {("a", 0): 0, ("a", 1): 1, ("a", 2): 2, ("b", 2): 0}
 
 
-def test_lookup_join_broadcasts_only_small_lookups(spark):
-    from keelson.operators.lookup import lookup_join
-
-    facts = spark.createDataFrame([(200,), (404,), (None,)], "status int")
-    codes = spark.createDataFrame([(200, "success"), (404, "client_error")], "code int, category string")
-    small = lookup_join(facts, codes, facts["status"] == codes["code"])
-    big = lookup_join(facts, codes, facts["status"] == codes["code"], max_rows=1)
-    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in big._jdf.queryExecution().analyzed().toString()
-    assert sorted((r.status or 0, r.category or "") for r in big.collect()) == [(0, ""), (200, "success"), (404, "client_error")]
-
-
 def test_decode_and_encode_other_charsets(spark):
     from keelson.functions.text import decode_text, encode_text
 

@@ -20,8 +20,17 @@ def test_error_rate_reads_only_status_and_aggregates_before_shuffle(spark, sf001
     assert "partial_count" in p
 
 
-def test_lookup_join_is_broadcast_after_size_check(spark, sf001):
-    assert "BroadcastHashJoin" in plan(A.requests_by_status_category(spark, sf001))
+def test_requests_are_counted_per_status_before_the_lookup(spark, sf001):
+    p = plan(A.requests_by_status_category(spark, sf001))
+    assert "partial_count" in p[p.index("Join") :]
+
+
+def test_sorting_spreads_lines_with_a_long_common_prefix(spark):
+    from keelson.operators.numbering import with_buckets
+
+    lines = spark.range(4000).selectExpr("concat(repeat('x', 2048), lpad(id, 8, '0')) AS line")
+    sizes = [r["count"] for r in with_buckets(lines, ["line"], "b", 8).groupBy("b").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
 
 
 def _single_partition_children(p: str) -> list[str]:

@@ -61,20 +61,6 @@ def test_stream_numbering_resumes_without_renumbering(spark, odd):
     assert list(zip(got.conn_id, got.seq, got.line)) == list(zip(want.conn_id, want.seq, want.line))
 
 
-def test_record_stream_keeps_records_across_restart(spark, odd):
-    run = new_work_dir(spark, "test-restart-records")
-    table = M.host_metrics(spark, odd).select(*M.COLUMNS)
-
-    def build(stream, checkpoint):
-        kept = jobs.record_stream(stream, M.SERIES, "value", ["received_at", "epoch_ms", "value"])
-        run_available(kept, checkpoint, "append", sink_path=f"{run}/sink")
-
-    _run_in_two_parts(spark, table, "received_at", build, run)
-    got = spark.read.schema(table.schema).parquet(f"{run}/sink")
-    want = record_filter(table, "value", ["received_at", "epoch_ms", "value"], M.SERIES, "strictly_increasing")
-    assert bag(got.toPandas()) == bag(want.select(*M.COLUMNS).toPandas())
-
-
 def test_leaderboard_resumes_after_restart(spark, odd):
     run = new_work_dir(spark, "test-restart-board")
     table = A.access_log(spark, odd).select("client_ip", "received_at")
@@ -248,3 +234,50 @@ def test_replay_delivers_batches_in_arrival_order(spark, odd):
     assert len(spans) >= 3
     assert all(a.last < b.first for a, b in zip(spans, spans[1:]))
     assert sum(s.n for s in spans) == table.count()
+
+
+def _in_files(spark, data_dir, table, folder, n=12):
+    """The table stored as ``n`` files of unequal size, rows dealt at random."""
+    df = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    df.repartition(n, F.floor(F.rand(3) * F.rand(4) * 40)).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_stream_numbering_and_records_follow_arrival_over_many_files(spark, odd):
+    from keelson.plans import streams
+
+    folder = new_work_dir(spark, "test-many-files")
+    _in_files(spark, odd, "feed_lines", folder)
+    _in_files(spark, odd, "host_metrics", folder)
+    got = streams.numbered_feed_stream(spark, folder).toPandas().sort_values("n")
+    order = ["arrived_at", "conn_id", "seq"]
+    want = FD.feed_lines(spark, odd).toPandas().sort_values(order, kind="mergesort")
+    assert list(got.n) == list(range(1, len(want) + 1))
+    assert list(zip(got.conn_id, got.seq)) == list(zip(want.conn_id, want.seq))
+    high = streams.streamed_record_highs(spark, folder)
+    table = record_filter(M.host_metrics(spark, odd).select(*M.COLUMNS), "value", ["received_at", "epoch_ms", "value"], M.SERIES)
+    assert bag(high.toPandas()) == bag(table.select(*high.columns).toPandas())
+
+
+def test_a_stopped_job_goes_on_through_its_own_function(spark, odd, monkeypatch):
+    from keelson.plans import streams
+
+    run = new_work_dir(spark, "test-resume")
+    real, calls = replay.run_available, []
+
+    def stops_after_two(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        real(*args, **kwargs)
+
+    monkeypatch.setattr(replay, "run_available", stops_after_two)
+    try:
+        streams.running_server_totals(spark, odd, run)
+    except RuntimeError:
+        pass
+    assert len(calls) == 3
+    monkeypatch.setattr(replay, "run_available", real)
+    want = bag(streams.running_server_totals(spark, odd).toPandas())
+    assert bag(streams.running_server_totals(spark, odd, run).toPandas()) == want
+    assert bag(streams.running_server_totals(spark, odd, run).toPandas()) == want

@@ -52,18 +52,22 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def _prior_strength(groups: DataFrame) -> float:
-    """Pseudo-count of a beta-binomial prior over the groups' blocked shares, by moments."""
+    """Pseudo-count of a beta-binomial prior over the groups' blocked shares, by moments.
+
+    It is never above the number of labels that it rests on.
+    """
     share = F.col("blocked") / F.col("labelled")
-    n, mean, spread, noise = (
+    labels, mean, spread, noise = (
         groups.where("labelled > 0")
-        .agg(F.count("*"), F.sum("blocked") / F.sum("labelled"), F.var_pop(share), F.avg(1 / F.col("labelled")))
+        .agg(F.sum("labelled"), F.sum("blocked") / F.sum("labelled"), F.var_pop(share), F.avg(1 / F.col("labelled")))
         .first()
     )
-    if not n:
+    if not labels:
         return 1.0
     within = mean * (1 - mean)
     between = spread - within * noise
-    return min(1000.0, max(1.0, (within - spread) / between)) if between > 0 else 1000.0
+    most = float(min(1000, labels))
+    return min(most, max(1.0, (within - spread) / between)) if between > 0 else most
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:

@@ -500,3 +500,76 @@ SELECT window_start, window_end, host, CAST(n AS BIGINT) AS n_requests,
        max(CASE WHEN rk = ceil(0.99 * n) THEN latency_ms END) AS p99_latency_ms
 FROM r GROUP BY window_start, window_end, host, n
 """
+
+
+def error_burst_windows(
+    spark: SparkSession, data_dir: str, percent: float = 30.0, window_minutes: int = 5, quiet_windows: int = 6
+) -> DataFrame:
+    """Per server, the windows whose error rate rises above ``percent`` after ``quiet_windows`` in which it did not.
+
+    Only the first window of a burst appears; windows without requests are quiet.
+    """
+    rates = windows.windowed_percent_match(
+        access_log(spark, data_dir), "ts", f"{window_minutes} minutes", is_error(), keys=["host"], with_count="n_requests"
+    )
+    high = rates.where(F.col("percent") > percent)
+    before = F.lag("window_start").over(Window.partitionBy("host").orderBy("window_start"))
+    quiet_since = F.unix_micros("window_start") - F.unix_micros(before)
+    first = high.withColumn("_quiet", quiet_since).where(
+        F.col("_quiet").isNull() | (F.col("_quiet") > quiet_windows * window_minutes * 60_000_000)
+    )
+    return first.select("host", "window_start", "window_end", "n_requests", "percent")
+
+
+ERROR_BURST_WINDOWS_SQL = f"""
+WITH r AS (
+  SELECT host, epoch_us(ts) // 300000000 AS w, CAST(count(*) AS BIGINT) AS n_requests, {ERROR_PERCENT_SQL} AS percent
+  FROM access_log GROUP BY 1, 2
+)
+SELECT host, to_timestamp((w * 300)::DOUBLE) AS window_start, to_timestamp((w * 300 + 300)::DOUBLE) AS window_end,
+       n_requests, percent
+FROM r WHERE percent > 30 AND NOT EXISTS (
+  SELECT 1 FROM r p WHERE p.host = r.host AND p.percent > 30 AND p.w BETWEEN r.w - 6 AND r.w - 1)
+"""
+
+
+def client_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client's visits: stretches of requests without a longer gap than ``gap_minutes``.
+
+    Requests of one client within the same slot of that length always share a visit, so
+    slots are summed up first and only they are put in order; a busy client costs no more
+    than a quiet one.
+    """
+    gap = gap_minutes * 60_000_000
+    log = access_log(spark, data_dir).select("client_ip", "ts", "request_id", "path")
+    log = log.withColumn("slot", F.floor(F.unix_micros("ts") / gap))
+    landing = F.when(F.col("path").isNotNull(), F.struct("ts", "request_id", "path"))
+    slots = log.groupBy("client_ip", "slot").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.min(landing).alias("landing")
+    )
+    order = Window.partitionBy("client_ip").orderBy("slot")
+    starts = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap
+    slots = slots.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("long"))
+    slots = slots.withColumn("visit", F.sum("starts").over(order))
+    requests = log.select("client_ip", "slot", "request_id").distinct().join(slots.select("client_ip", "slot", "visit"), ["client_ip", "slot"])
+    counts = requests.groupBy("client_ip", "visit").agg(F.count_distinct("request_id").alias("n_requests"))
+    visits = slots.groupBy("client_ip", "visit").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.min("landing").alias("landing")
+    )
+    return visits.join(counts, ["client_ip", "visit"]).select(
+        "client_ip", "started_at", "ended_at", "n_requests", F.col("landing.path").alias("landing_path")
+    )
+
+
+CLIENT_VISITS_SQL = """
+WITH g AS (
+  SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY client_ip ORDER BY ts)) <= 1800000000
+                 THEN 0 ELSE 1 END AS starts
+  FROM access_log
+), v AS (
+  SELECT *, sum(starts) OVER (PARTITION BY client_ip ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g
+)
+SELECT client_ip, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(DISTINCT request_id) AS BIGINT) AS n_requests,
+       first(path ORDER BY ts, request_id, path) FILTER (WHERE path IS NOT NULL) AS landing_path
+FROM v GROUP BY client_ip, visit
+"""

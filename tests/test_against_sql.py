@@ -75,6 +75,8 @@ BATCH = [
 ]
 
 STREAMS = [
+    (A.error_burst_windows, A.ERROR_BURST_WINDOWS_SQL),
+    (A.client_visits, A.CLIENT_VISITS_SQL),
     (ST.replayed_access_log, ST.REPLAYED_ACCESS_LOG_SQL),
     (ST.running_feed_word_count, ST.RUNNING_FEED_WORD_COUNT_SQL),
     (ST.sliding_feed_text_stats, ST.SLIDING_FEED_TEXT_STATS_SQL),

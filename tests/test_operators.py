@@ -401,3 +401,15 @@ def test_read_text_files_from_disk(spark, tmp_path):
         (r.path.rsplit("/", 1)[-1], r.line_pos, bytes(r.line)) for r in L.read_text_files(spark, str(tmp_path)).collect()
     )
     assert got == [("a.txt", 0, b"one\r"), ("a.txt", 1, b""), ("a.txt", 2, b"two"), ("b.txt", 0, b"\xffthree")]
+
+
+def test_error_bursts_start_after_quiet_windows(spark, tmp_path):
+    from keelson.plans import access_log as A
+
+    start = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    # Window numbers with an error: a burst of two, one after six quiet windows more, one too early, and another server.
+    rows = [("a", w, 500) for w in (0, 1, 8, 14)] + [("b", 1, 404), ("b", 3, 200)]
+    log = [(host, start + dt.timedelta(minutes=5 * w), status) for host, w, status in rows]
+    spark.createDataFrame(log, "host string, ts timestamp, status int").write.parquet(f"{tmp_path}/access_log.parquet")
+    got = {(r.host, r.window_start.timestamp()) for r in A.error_burst_windows(spark, str(tmp_path)).collect()}
+    assert got == {(h, (start + dt.timedelta(minutes=5 * w)).timestamp()) for h, w in (("a", 0), ("a", 8), ("b", 1))}

@@ -91,8 +91,8 @@ def combine_globally(
     )
 
 
-def _percent(matching: Column, total: Column) -> Column:
-    # Multiply before dividing, in double precision.
+def percent_of(matching: Column, total: Column) -> Column:
+    """Percentage in double precision, multiplied before dividing."""
     return (F.lit(100.0) * matching.cast("double")) / total.cast("double")
 
 
@@ -116,7 +116,7 @@ def percent_match(
     agg = grouped.agg(*match_counts(predicate)).where(F.col("_total") > 0)
     key_cols = [c for c in agg.columns if c not in ("_matching", "_total")]
     extra = [F.col("_total").cast("long").alias(with_count)] if with_count else []
-    return agg.select(*key_cols, *extra, _percent(F.col("_matching"), F.col("_total")).alias(name))
+    return agg.select(*key_cols, *extra, percent_of(F.col("_matching"), F.col("_total")).alias(name))
 
 
 def mean_and_variance(value: str) -> list[Column]:

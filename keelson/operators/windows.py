@@ -7,12 +7,14 @@ The same expressions work on streaming DataFrames.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.keyed import percent_match
+from keelson.operators.keyed import match_counts, percent_match, percent_of
 
 
 def _c(c: Column | str) -> Column:
@@ -82,7 +84,21 @@ def windowed_percent_match(
     slide: str | None = None,
     with_count: str | None = None,
 ) -> DataFrame:
-    """Match rate per window (and key): for example a log's hourly error rate."""
+    """Match rate per window (and key): for example a log's hourly error rate.
+
+    For sliding windows, rows are counted per step that all windows are made of, and only
+    those counts are copied into the windows that cover them.
+    """
+    if slide:
+        step = math.gcd(pd.Timedelta(size).value, pd.Timedelta(slide).value) // 1000
+        steps = df.groupBy(window_column(ts, f"{step} microseconds").alias("_s"), *keys).agg(*match_counts(predicate))
+        steps = steps.select(F.col("_s.start").alias("_at"), *keys, "_matching", "_total")
+        sums = assign_windows(steps, "_at", size, slide).groupBy("window_start", "window_end", *keys)
+        sums = sums.agg(F.sum("_matching").alias("_matching"), F.sum("_total").alias("_total"))
+        count = [F.col("_total").alias(with_count)] if with_count else []
+        return sums.select(
+            "window_start", "window_end", *keys, *count, percent_of(F.col("_matching"), F.col("_total")).alias("percent")
+        )
     w = df.withColumn("_w", window_column(ts, size, slide))
     out = percent_match(w, predicate, keys=["_w", *keys], with_count=with_count)
     rest = [c for c in out.columns if c != "_w"]

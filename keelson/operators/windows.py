@@ -26,6 +26,11 @@ def window_column(ts: Column | str, size: str, slide: str | None = None) -> Colu
     return F.window(_c(ts), size, slide) if slide else F.window(_c(ts), size)
 
 
+def step_of(size: str, slide: str) -> str:
+    """The longest step that windows of ``size`` sliding by ``slide`` are all made of."""
+    return f"{math.gcd(pd.Timedelta(size).value, pd.Timedelta(slide).value) // 1000} microseconds"
+
+
 def assign_windows(
     df: DataFrame, ts: Column | str, size: str, slide: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,8 +95,7 @@ def windowed_percent_match(
     those counts are copied into the windows that cover them.
     """
     if slide:
-        step = math.gcd(pd.Timedelta(size).value, pd.Timedelta(slide).value) // 1000
-        steps = df.groupBy(window_column(ts, f"{step} microseconds").alias("_s"), *keys).agg(*match_counts(predicate))
+        steps = df.groupBy(window_column(ts, step_of(size, slide)).alias("_s"), *keys).agg(*match_counts(predicate))
         steps = steps.select(F.col("_s.start").alias("_at"), *keys, "_matching", "_total")
         sums = assign_windows(steps, "_at", size, slide).groupBy("window_start", "window_end", *keys)
         sums = sums.agg(F.sum("_matching").alias("_matching"), F.sum("_total").alias("_total"))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from keelson.operators import text as wc
 from keelson.operators.keyed import match_counts
+from keelson.functions.time import event_time_from_millis, utc_iso_millis
 from keelson.plans.access_log import HOUR_END_SQL, HOUR_START_SQL, ERROR_PERCENT_SQL, access_log, is_error
 from keelson.plans.feed import FEED_LINE_WORDS_SQL, WORDS_SQL, feed_lines
 from keelson.plans.metrics import COLUMNS as METRIC_COLUMNS
 from keelson.plans.metrics import SERIES, host_metrics
 from keelson.plans.text_files import raw_files
-from keelson.session import new_work_dir
+from keelson.session import new_work_dir, written
 from keelson.sources import lines as L
 from keelson.sources import replay
 from keelson.streaming import jobs
@@ -259,3 +260,104 @@ SELECT {HOUR_START_SQL} AS window_start, {HOUR_END_SQL} AS window_end, CAST(coun
        {ERROR_PERCENT_SQL} AS percent
 FROM access_log GROUP BY 1, 2
 """
+
+
+def deduplicated_requests(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """A clean request table kept up to date from the arriving log: one row per request, however often delivered."""
+    run = run_dir or new_work_dir(spark, "clean-requests")
+    table = access_log(spark, data_dir)
+    source = _replayed(table, "received_at", run)
+    source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=jobs.delivery_batches("received_at", f"{run}/requests"))
+    clean = jobs.merged_deliveries(read_batch_log(spark, f"{run}/requests"), "received_at")
+    return clean.select(*table.columns, "n_deliveries")
+
+
+DEDUPLICATED_REQUESTS_SQL = """
+SELECT request_id, client_ip, ts, min(received_at) AS received_at, host, method, path, protocol, status, bytes_sent,
+       referrer, user_agent, latency_ms, CAST(count(*) AS BIGINT) AS n_deliveries
+FROM access_log
+GROUP BY request_id, client_ip, ts, host, method, path, protocol, status, bytes_sent, referrer, user_agent, latency_ms
+"""
+
+
+def late_requests_per_hour(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, delay_minutes: int = 30
+) -> DataFrame:
+    """Share of late requests per event hour on the arriving log, and how many a watermark would have dropped.
+
+    The watermark that each batch used is kept in the table ``watermarks`` of the run's folder.
+    """
+    run = run_dir or new_work_dir(spark, "late-requests")
+    source = _replayed(access_log(spark, data_dir).select("ts", "received_at"), "received_at", run)
+    fn = jobs.late_row_batches(
+        "ts", "received_at", "1 hour", delay_minutes, f"{run}/counts", f"{run}/updates", f"{run}/watermarks"
+    )
+    source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=fn)
+    hours = latest_per_key(read_batch_log(spark, f"{run}/updates"), ["window_start"])
+    percent = F.lit(100.0) * F.col("n_late") / F.col("n_rows")
+    return hours.select(
+        "window_start", "window_end", F.col("n_rows").alias("n_requests"), "n_late", percent.alias("percent_late"), "n_behind_watermark"
+    )
+
+
+def streamed_hourly_record_highs(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Samples that set a new high of their series within the current hour, in arrival order.
+
+    A sample that arrives when its hour is over is dropped, and the highs of past hours are forgotten.
+    """
+    run = run_dir or new_work_dir(spark, "hourly-records")
+    source = _replayed(host_metrics(spark, data_dir).select(*METRIC_COLUMNS), "received_at", run)
+    hour = F.window(event_time_from_millis("epoch_ms"), "1 hour")
+    stream = source.stream.withColumn("_w", hour).select(
+        *METRIC_COLUMNS, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
+    )
+    fn = jobs.record_batches(
+        [*SERIES, "window_start", "window_end"],
+        "value",
+        ["received_at", "epoch_ms", "value"],
+        f"{run}/kept",
+        f"{run}/records",
+        closes="window_end",
+        arrival="received_at",
+    )
+    source.run(stream, f"{run}/checkpoint", "append", batch_fn=fn)
+    return spark.read.parquet(f"{run}/kept").select("host", "metric", "window_start", "epoch_ms", "value", "received_at")
+
+
+STREAMED_HOURLY_RECORD_HIGHS_SQL = """
+WITH w AS (
+  SELECT *, epoch_ms // 3600000 AS h FROM host_metrics
+  WHERE value IS NOT NULL AND epoch_us(received_at) < (epoch_ms // 3600000 + 1) * 3600000000
+)
+SELECT host, metric, to_timestamp((h * 3600)::DOUBLE) AS window_start, epoch_ms, value, received_at FROM (
+  SELECT *, max(value) OVER (PARTITION BY host, metric, h ORDER BY received_at, epoch_ms, value
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM w)
+WHERE m IS NULL OR value > m
+"""
+
+
+def running_totals_audit(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Audit trail of the running requests per server: each total sent out at the end of a day, and which one it was."""
+    run = run_dir or new_work_dir(spark, "totals-audit")
+    source = _replayed(access_log(spark, data_dir).select("host", "received_at"), "received_at", run, end_marker=("received_at",))
+    days = jobs.watermarked_window_counts(source.stream, "received_at", "1 day", "0 seconds", keys=["host"])
+    fn = jobs.firing_batches("host", "window_end", "n", f"{run}/days", f"{run}/totals", "n_requests")
+    source.run(days, f"{run}/checkpoint", "append", batch_fn=fn)
+    sent = read_batch_log(spark, f"{run}/totals").withColumnRenamed("window_end", "fired_at")
+    message = F.format_string("<%sZ> %s %d [pane: %d]", utc_iso_millis("fired_at"), "host", "n_requests", "pane_index")
+    audit = sent.select("host", "pane_index", "fired_at", "n_requests", F.lit("INFO").alias("level"), message.alias("message"))
+    return written(audit, "audit")
+
+
+RUNNING_TOTALS_AUDIT_SQL = """
+WITH d AS (
+  SELECT host, epoch_us(received_at) // 86400000000 + 1 AS day, count(*) AS n FROM access_log GROUP BY 1, 2
+), t AS (
+  SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY day) - 1 AS BIGINT) AS pane_index,
+         to_timestamp((day * 86400)::DOUBLE) AS fired_at, CAST(sum(n) OVER (PARTITION BY host ORDER BY day) AS BIGINT) AS n_requests
+  FROM d
+)
+SELECT *, 'INFO' AS level, '<' || strftime(fired_at, '%Y-%m-%dT%H:%M:%S.000') || 'Z> ' || host || ' ' || n_requests
+       || ' [pane: ' || pane_index || ']' AS message
+FROM t
+"""

@@ -55,3 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever file system ``path`` names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` beside ``path`` and rename the finished folder to it, so it is never there in part."""
+    spark = df.sparkSession
+    parent, name = path.rsplit("/", 1)
+    attempt = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (attempt, path))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not rename {attempt} to {path}")

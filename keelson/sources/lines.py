@@ -15,13 +15,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.numbering import number_rows, prefix_sums
+from keelson.session import written
 
 _BYTE_CHARSET = "ISO-8859-1"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Columns of Spark's whole-file binary source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -119,17 +121,46 @@ def number_file_lines(files: DataFrame, id_col: str = "file_id", body: str = "bo
     )
 
 
-def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines of text files on disk: ``path, modified_at, line_pos, line``.
+def read_text_files(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Lines of uncompressed text files on disk: ``path, modified_at, *keep, line_pos, line``.
 
-    Files are read whole as bytes (``binaryFile``), so a line never straddles
-    a split and its bytes are kept exactly.
+    Files of any size are read in splits.  The lines are written once with their order in
+    their split; the line counts of a file's earlier splits then give their positions.
+    ``keep`` names partition columns of the folder (``name=value`` in its paths).
+
+    Spark's text source drops a byte-order mark at the start of a file.  Files whose bytes
+    do not add up without one get it back, so lines keep their exact bytes.
     """
-    raw = spark.read.format("binaryFile").load(paths)
-    files = raw.select(
-        F.col("path"), F.col("modificationTime").alias("modified_at"), F.col("content")
+    split = ["path", "_split"]
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        *keep,
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    lines = written(lines, "lines")
+    splits = lines.groupBy(*split, "_size").agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(F.length("line") + 1).alias("_bytes")
+    )
+    whole = Window.partitionBy("path")
+    before = whole.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        *split,
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        # A missing final newline accounts for one byte less, a dropped mark for three more.
+        (F.col("_size") - F.sum("_bytes").over(whole) >= 2).alias("_marked"),
     )
-    return split_lines(files, body="content", keep=("path", "modified_at"))
+    pos = F.col("_at") + F.col("_shift")
+    line = F.when(F.col("_marked") & (pos == 0), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    placed = lines.join(splits, split).select("path", "modified_at", *keep, pos.alias("line_pos"), line.alias("line"))
+
+    # A file that is nothing but a mark gives no row above.
+    marks = spark.read.format("binaryFile").load(paths).where((F.col("length") == 3) & (F.col("content") == BYTE_ORDER_MARK))
+    marks = marks.select("path", F.col("modificationTime").alias("modified_at"), *keep, F.lit(0).cast("long"), "content")
+    return placed.union(marks)
 
 
 def binary_records(files: DataFrame, body: str = "body", keep: Sequence[str] = ("file_id", "path")) -> DataFrame:

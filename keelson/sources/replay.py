@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.session import path_exists
+from keelson.session import path_exists, publish
 from keelson.streaming.runner import run_available
 
 # Event time of the end marker.
@@ -80,7 +80,7 @@ def stage_end_marker(df: DataFrame, time_cols: Sequence[str], folder: str) -> No
             cols.append(F.lit(END_OF_INPUT).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    spark.range(1).select(*cols).write.mode("errorifexists").parquet(f"{folder}/slice-zz-end")
+    publish(spark.range(1).select(*cols), f"{folder}/slice-zz-end")
 
 
 def replay_stream(
@@ -90,7 +90,7 @@ def replay_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/*")
+    return reader.parquet(f"{folder}/slice-*")
 
 
 class Replay:
@@ -106,9 +106,9 @@ class Replay:
 
     def _edges(self) -> list[int]:
         kept = f"{self.folder}/edges"
-        if not path_exists(self.spark, f"{kept}/_SUCCESS"):
+        if not path_exists(self.spark, kept):
             edges = slice_edges(self.table, self.arrival, self.n_slices)
-            self.spark.createDataFrame([(edges,)], "edges array<long>").write.mode("append").parquet(kept)
+            publish(self.spark.createDataFrame([(edges,)], "edges array<long>"), kept)
         return list(self.spark.read.parquet(kept).first()["edges"])
 
     def run(self, query: DataFrame, checkpoint: str, output_mode: str = "append", **sink) -> None:
@@ -120,11 +120,11 @@ class Replay:
         slices = slice_predicates(self.arrival, self._edges())
         for i, part in enumerate(slices):
             path = f"{self.folder}/slices/slice-{i:05d}"
-            staged = path_exists(self.spark, f"{path}/_SUCCESS")
+            staged = path_exists(self.spark, path)
             if not staged:
-                self.table.where(part).write.mode("append").parquet(path)
+                publish(self.table.where(part), path)
             is_last = i == len(slices) - 1
-            if is_last and self.end_marker and not path_exists(self.spark, f"{self.folder}/slices/slice-zz-end/_SUCCESS"):
+            if is_last and self.end_marker and not path_exists(self.spark, f"{self.folder}/slices/slice-zz-end"):
                 stage_end_marker(self.table, self.end_marker, f"{self.folder}/slices")
             if is_last or not staged:
                 run_available(query, checkpoint, output_mode, **sink)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.time import utc_iso_millis
+from keelson.sources.lines import read_text_files
 
 
 def write_lines(df: DataFrame, line: str, path: str, mode: str = "errorifexists") -> None:
@@ -21,9 +22,8 @@ def write_lines(df: DataFrame, line: str, path: str, mode: str = "errorifexists"
 
 
 def read_written_lines(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
-    """Read a text folder back, split at 0x0A only (0x0D stays in the line)."""
-    df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(F.col("value").cast("binary" if binary else "string").alias("line"))
+    """Read a text folder back, split at 0x0A only; every other byte stays in its line."""
+    return read_text_files(spark, path).select(F.col("line").cast("binary" if binary else "string").alias("line"))
 
 
 def discard(df: DataFrame) -> int:

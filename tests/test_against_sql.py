@@ -10,6 +10,7 @@ import pytest
 
 from keelson.plans import access_log as A
 from keelson.plans import feed as FD
+from keelson.plans import incidents as I
 from keelson.plans import metrics as M
 from keelson.plans import ratings as R
 from keelson.plans import sessions as S
@@ -44,6 +45,7 @@ BATCH = [
     (A.audited_requests, A.AUDITED_REQUESTS_SQL),
     (A.late_arrivals_per_hour, A.LATE_ARRIVALS_PER_HOUR_SQL),
     (A.latency_percentiles, A.LATENCY_PERCENTILES_SQL),
+    (I.server_errors_with_metrics, I.SERVER_ERRORS_WITH_METRICS_SQL),
     (FD.text_stats_per_connection, FD.TEXT_STATS_PER_CONNECTION_SQL),
     (TF.blobs, TF.BLOBS_SQL),
     (TF.files_by_size, TF.FILES_BY_SIZE_SQL),
@@ -86,6 +88,9 @@ STREAMS = [
     (ST.streamed_record_highs, ST.STREAMED_RECORD_HIGHS_SQL),
     (ST.running_top_clients, A.TOP_CLIENTS_SQL),
     (ST.streamed_hourly_error_rate, ST.STREAMED_HOURLY_ERROR_RATE_SQL),
+    (ST.deduplicated_requests, ST.DEDUPLICATED_REQUESTS_SQL),
+    (ST.streamed_hourly_record_highs, ST.STREAMED_HOURLY_RECORD_HIGHS_SQL),
+    (ST.running_totals_audit, ST.RUNNING_TOTALS_AUDIT_SQL),
 ]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,7 +261,17 @@ def test_stream_numbering_and_records_follow_arrival_over_many_files(spark, odd)
     assert bag(high.toPandas()) == bag(table.select(*high.columns).toPandas())
 
 
-def test_a_stopped_job_goes_on_through_its_own_function(spark, odd, monkeypatch):
+RESUMABLE = [
+    "running_server_totals",
+    "deduplicated_requests",
+    "late_requests_per_hour",
+    "streamed_hourly_record_highs",
+    "running_totals_audit",
+]
+
+
+@pytest.mark.parametrize("job", RESUMABLE)
+def test_a_stopped_job_goes_on_through_its_own_function(spark, odd, monkeypatch, job):
     from keelson.plans import streams
 
     run = new_work_dir(spark, "test-resume")
@@ -271,13 +283,43 @@ def test_a_stopped_job_goes_on_through_its_own_function(spark, odd, monkeypatch)
             raise RuntimeError("stopped")
         real(*args, **kwargs)
 
+    def result(*args):
+        return bag(getattr(streams, job)(spark, odd, *args).drop("n_behind_watermark").toPandas())
+
     monkeypatch.setattr(replay, "run_available", stops_after_two)
-    try:
-        streams.running_server_totals(spark, odd, run)
-    except RuntimeError:
-        pass
-    assert len(calls) == 3
+    with pytest.raises(RuntimeError):
+        result(run)
     monkeypatch.setattr(replay, "run_available", real)
-    want = bag(streams.running_server_totals(spark, odd).toPandas())
-    assert bag(streams.running_server_totals(spark, odd, run).toPandas()) == want
-    assert bag(streams.running_server_totals(spark, odd, run).toPandas()) == want
+    want = result()
+    assert result(run) == want
+    assert result(run) == want
+
+
+def test_late_requests_and_the_watermark_of_each_batch(spark, odd):
+    from keelson.plans import streams
+
+    run = new_work_dir(spark, "test-late-requests")
+    got = streams.late_requests_per_hour(spark, odd, run)
+    want = A.late_arrivals_per_hour(spark, odd)
+    assert bag(got.select("window_start", "window_end", "n_requests", "percent_late").toPandas()) == bag(want.toPandas())
+
+    marks = spark.read.parquet(f"{run}/watermarks").orderBy("batch_id").collect()
+    assert marks[0].watermark is None
+    newest = None
+    for before, mark in zip(marks, marks[1:]):
+        newest = max(newest or before.latest, before.latest)
+        assert mark.watermark == newest - dt.timedelta(minutes=30)
+    log = A.access_log(spark, odd)
+    so_far = Window.orderBy("received_at").rangeBetween(Window.unboundedPreceding, 0)
+    behind = log.select("ts", F.max("ts").over(so_far).alias("newest")).where("newest - ts > interval 30 minutes")
+    assert 0 < got.agg(F.sum("n_behind_watermark")).first()[0] <= behind.count()
+
+
+def test_a_slice_cut_off_while_written_is_written_again(spark, odd):
+    table = A.access_log(spark, odd).select("request_id", "received_at")
+    run = new_work_dir(spark, "test-cut-off")
+    # Made-up remains of a writer that stopped half-way.
+    table.limit(5).write.parquet(f"{run}/source/slices/_slice-00000-cutoff")
+    source = replay.Replay(table, "received_at", f"{run}/source")
+    source.run(source.stream, f"{run}/checkpoint", sink_path=f"{run}/sink")
+    assert spark.read.parquet(f"{run}/sink").count() == table.count()

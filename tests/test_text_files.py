@@ -142,3 +142,31 @@ def test_streamed_file_lines_equal_table_lines(spark, bodies):
     want = Counter(tuple(r) for r in stamped.select("file_id", "line_pos", "line", "arrived_at").collect())
     got = Counter(tuple(r) for r in streams.streamed_file_lines(spark, data_dir).collect())
     assert got == want
+
+
+def test_files_read_in_splits_keep_every_line_and_byte(spark, tmp_path):
+    # Made-up files: long enough for many splits, with marks, carriage returns, blank lines and a bad byte.
+    from keelson.sources import lines as L
+
+    mark = b"\xef\xbb\xbf"
+    bodies = {
+        "long": mark + b"".join(b"%d \xff %s\r\n" % (i, b"x" * (i % 97)) if i % 5 else b"\n" for i in range(4000)),
+        "open": b"a\n\n" + mark + b"b",
+        "mark": mark,
+        "marked": mark + b"\n" + mark,
+        "empty": b"",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = L.read_text_files(spark, str(tmp_path))
+        got = sorted((r.path.rsplit("/", 1)[-1], r.line_pos, bytes(r.line)) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = []
+    for name, body in bodies.items():
+        pieces = body.split(b"\n")
+        want += [(name, i, line) for i, line in enumerate(pieces if pieces[-1] else pieces[:-1])]
+    assert got == sorted(want)

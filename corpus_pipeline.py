@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows without an id stay.  Rows that share an id are one document: they stay together if any
+    of them stands for its group.
+    """
+    ids = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"))
+    others = ids.where("not first")
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

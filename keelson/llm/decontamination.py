@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from keelson.llm.words import char_offsets, spaced, word_starts
 from keelson.session import written
 
-#: Item text held by one automaton; larger sets of items are scanned for in several passes.
-ITEM_BYTES = 32_000_000
+#: Item text held by one automaton, which takes about 400 times as much memory in each task.
+#: Larger sets of items are scanned for in several passes.
+ITEM_BYTES = 1_000_000
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FOUND = pa.struct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -63,17 +64,27 @@ def test_secret_patterns_and_masking(spark):
     assert got == ['É [secret]" secret: ab [secret] [secret]', None, ""]
 
 
-def test_network_tells_made_up_keys_from_long_words():
+def test_network_tells_made_up_keys_from_long_words(spark):
     random.seed(3)
     key = lambda: "key=" + "".join(random.choices("0123456789abcdefXYZ", k=30))
-    word = lambda: "the " + "".join(random.choices(["ing", "ent", "ation", "er", "un"], k=8))
+    parts = "ing ent ation er un th or qua ly mis pro Ver kom isch bl d".split()
+    word = lambda: random.choice(["the ", "and so ", "It was "]) + "".join(random.choices(parts, k=8))
     texts = [f() for _ in range(300) for f in (key, word)]
-    seen = [secrets.windows(x, (4, len(x)))[0] for x in texts]
+    seen = [secrets.windows(x, (x.rfind(" ") + 1 or 4, len(x)))[0] for x in texts]
     network = secrets.train_network(seen[:400], [True, False] * 200)
     right = (network.probability(seen[400:]) >= network.threshold) == ([True, False] * 100)
     assert right.mean() > 0.95
     assert secrets.train_network(seen[:4], [True] * 4) is None
 
+    # Keys of another look, behind words that no finding had; patterns' own spans stay.
+    other = ["bearer " + "".join(random.choices(string.ascii_letters + string.digits, k=36)) for _ in range(50)]
+    rows = [(i, f"É {text} token=abc123 {word()}") for i, text in enumerate(other)]
+    df = spark.createDataFrame(rows, "id long, text string").select("text", secrets.secret_spans(F.col("text"), network).alias("spans"))
+    found = [[(r.text[s.start : s.end], s.kind) for s in r.spans] for r in df.collect()]
+    assert all(spans[-1] == ("token=abc123", "assign") for spans in found)
+    learned = [text for spans in found for text, kind in spans if kind == "learned"]
+    assert len(learned) >= 35 and {f"bearer {key}" for key in learned} <= set(other)
+
 
 def test_toxicity_sees_through_disguises(spark):
     random.seed(4)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from keelson.llm.words import char_offsets, spaced, word_starts
+from keelson.llm.words import char_offsets, latin_words, spaced, word_starts
 from keelson.session import written
 
 #: Item text held by one automaton, which takes about 400 times as much memory in each task.
@@ -32,7 +32,7 @@ def window_automaton(items: list[tuple[str | None, bytes]], window: int) -> ahoc
     """Automaton over the word windows of (id, text) items; None if no item has a word."""
     where: dict[str, tuple[int, set]] = {}
     for item, text in items:
-        found = spaced(text).decode("latin-1").split()
+        found = latin_words(spaced(text))
         size = min(window, len(found))
         for at in range(len(found) - size + 1 if found else 0):
             key = f" {' '.join(found[at : at + size])} "
@@ -52,7 +52,7 @@ def find_items(text: bytes, automaton: ahocorasick.Automaton | None, earlier: di
     One byte stands for one character here (Latin-1), so match positions are byte positions.
     """
     flat = spaced(text)
-    found = flat.decode("latin-1").split()
+    found = latin_words(flat)
     runs = [(r["start"], r["end"]) for r in earlier["runs"]] if earlier else []
     items = set(earlier["items"]) if earlier else set()
     matches = list(automaton.iter(f" {' '.join(found)} ")) if automaton else []

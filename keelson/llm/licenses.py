@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.words import char_offsets, spaced, word_starts
+from keelson.llm.words import char_offsets, latin_words, spaced, word_starts
 
 #: Phrases that mark a text by themselves, wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -106,7 +106,7 @@ def _places(joined: str, phrase: str) -> list[int]:
 def find_notices(text: bytes, phrases: dict[str, str], templates: dict[str, Template]) -> dict:
     """All phrases and accepted templates of a text, in text order."""
     flat = spaced(text)
-    words = flat.decode("latin-1").split()
+    words = latin_words(flat)
     joined = f" {' '.join(words)} "
     found = [(at, phrase.count(" ") + 1, label, False) for phrase, label in phrases.items() for at in _places(joined, phrase)]
     for label, template in templates.items():

@@ -20,6 +20,14 @@ def words(text: bytes) -> list[bytes]:
     return spaced(text).split()
 
 
+def latin_words(spaced_text: bytes) -> list[str]:
+    """Words of a text that went through :func:`spaced`, with one character for each byte.
+
+    They are split as bytes, since some bytes of letters such as à would be white space as characters.
+    """
+    return [word.decode("latin-1") for word in spaced_text.split()]
+
+
 def word_starts(spaced_text: bytes) -> np.ndarray:
     """Byte position of each word of a text that went through :func:`spaced`."""
     letters = np.frombuffer(b" " + spaced_text, np.uint8) != 32

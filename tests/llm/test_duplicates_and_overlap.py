@@ -75,3 +75,12 @@ def test_overlap_marks_words_and_original_offsets(spark):
     assert got[2].n_hit == got[3].n_hit == got[4].n_words == 0
     assert spans[5] == ["Short-item", "short item"] and got[5]["items"] == ["a"]
     assert got[6].n_hit == 22 and len(spans[6]) == 1
+
+
+def test_letters_with_white_space_bytes_stay_in_their_words(spark):
+    text = "Хорошо à\u00a0la Рама Åse: short item"
+    df = spark.createDataFrame([(text,)], "text string")
+    items = spark.createDataFrame([("a", "short item"), ("b", "Рама Åse")], "item_id string, text string")
+    found = benchmark_overlap(df, items).head().overlap
+    assert (found.n_words, found.n_hit, found["items"]) == (6, 4, ["a", "b"])
+    assert [text[s.start : s.end] for s in found.spans] == ["Рама Åse: short item"]

@@ -31,6 +31,13 @@ def test_notices_with_places(spark):
     assert [len(got[i].notices) for i in (1, 2, 4)] == [0, 0, 0]
 
 
+def test_notices_behind_letters_with_white_space_bytes():
+    text = "Хорошо à\u00a0la Рама: CC BY"
+    found = licenses.find_notices(text.encode(), licenses.PHRASES, {})
+    assert found["n_words"] == 5
+    assert [(n["first_word"], text[n["start"] : n["end"]]) for n in found["notices"]] == [(3, "CC BY")]
+
+
 def test_rules_and_reputation(spark):
     urls = {
         "http://a.Example.ORG/es/1": ("example.org/es/", "block"),

@@ -124,3 +124,16 @@ def test_neighbours_match_brute_force_with_copies_and_unusable_vectors(spark):
         order = [i for i in np.lexsort((np.arange(150), gaps)) if i != query]
         assert near == order[:10]
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_are_found_in_a_large_dense_group(spark):
+    random_values = np.random.default_rng(7)
+    centre, noise = random_values.normal(size=16), random_values.normal(size=(9000, 16))
+    vectors = np.concatenate([centre + 1e-4 * noise, random_values.normal(size=(3000, 16))]).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") % 200 == 0).collect()
+    right = 0
+    for query in range(0, 12000, 200):
+        gaps = ((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1)
+        right += len({*np.argsort(gaps)[1:11].tolist()} & {r.vec_id for r in got if r.query_id == query})
+    assert right >= 0.95 * 600

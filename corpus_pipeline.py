@@ -26,14 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One row of each near-duplicate group: that with the smallest id, or any if none has an id.
 
-    Rows without an id stay.  Rows that share an id are one document: they stay together if any
-    of them stands for its group.
+    Rows are compared one by one, also those that share an id or have none.
     """
-    ids = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"))
-    others = ids.where("not first")
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicates(rows.select("row", F.col("doc.text").alias("text")), id_col="row").select("row", "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.xxhash64("doc.text"), F.col("row").alias("row"))
+    first = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def test_each_stage_drops_or_changes_only_its_own_documents(spark, tables):
     assert _ids(polite) == [i for i in everyone if i is None or i >= 40]
 
     single = stages["near_duplicates"](spark, docs, tables)
-    assert _ids(single) == [i for i in everyone if i not in (302, 303, 306)]  # 306 has no words, like 304
+    once = sorted({*everyone} - {None}) + [None]  # 101 stands there twice
+    assert _ids(single) == [i for i in once if i not in (302, 303, 306)]  # 306 has no words, like 304
 
     unseen = stages["decontamination"](spark, docs, tables)
     assert _ids(unseen) == [i for i in everyone if i != 300]
@@ -84,7 +85,9 @@ def test_stages_accept_an_empty_table(spark, tables):
         assert stage(spark, docs, tables).count() == 0
 
 
-def test_ids_of_several_rows_stay_if_one_row_stands_for_its_group(spark, tables):
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tables):
     rows = [_row(1, "one small text"), _row(2, "one small text"), _row(2, "quite another text"), _row(3, "quite another text")]
+    rows += [_row(2, "quite another text"), _row(None, "one small text"), *[_row(None, "a third text without id")] * 2]
     kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, spark.createDataFrame(rows, SCHEMA), tables)
-    assert _ids(kept) == [1, 2, 2]
+    assert sorted(r.text for r in kept.collect()) == ["a third text without id", "one small text", "quite another text"]
+    assert _ids(kept) == [1, 2, None]

@@ -33,7 +33,8 @@ READ, DROP, JOIN, BREAK, SHORTEN = 0.5, 10.0, 0.5, 4.0, 0.1
 TRAINING_TEXTS = 20_000
 FEATURES = 1000
 
-_SPACED = re.compile(r"(?<!\S)[^\W_@$!|+](?: [^\W_]| [@$!|+]){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:\s+(?:[^\W_]|[@$!|+])){2,}(?!\S)")
+_MARKS = ".,;:?\"'()[]{}<>*#%&~^`=-_/\\"
 _EDGES = re.compile(r"^([\W_])\1+|([\W_])\2+$")
 _LETTERS = bytes(b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for b in range(256))
 
@@ -105,22 +106,26 @@ class Restorer(dict):
         self.letters = letters
 
     def __missing__(self, token: str) -> tuple[str, ...]:
-        word = _EDGES.sub("", token).strip(".,;:?\"'()[]{}<>*#%&~^`=-_/\\")
-        if word.isalpha() and not re.search(r"(.)\1\1", word):
-            found: tuple[str, ...] = (word,)
-        elif re.search(r"[^\W\d_]", word):
-            found = tuple(likeliest(lattice(word), self.letters).split())
-        else:
-            found = ()
+        # Repeated symbols at the ends may be punctuation or letters, so both readings count.
+        parts = {token.strip(_MARKS), _EDGES.sub("", token).strip(_MARKS)}
+        found = tuple({word for part in parts for word in self._read(part)})
         if len(token) <= 64:
             if len(self) > 300_000:
                 self.clear()
             self[token] = found
         return found
 
+    def _read(self, word: str) -> list[str]:
+        if word.isalpha() and not re.search(r"(.)\1\1", word):
+            return [word]
+        readable = any(char in READINGS for char in word) and all(char in READINGS or not char.isalnum() for char in word)
+        if readable or re.search(r"[^\W\d_]", word):
+            return likeliest(lattice(word), self.letters).split()
+        return []
+
     def words(self, text: str | None) -> set[str]:
         """Distinct restored words of a text."""
-        lower = _SPACED.sub(lambda m: likeliest(lattice(m[0]), self.letters), (text or "").lower())
+        lower = _SPACED.sub(lambda m: likeliest(lattice(" ".join(m[0].split())), self.letters), (text or "").lower())
         return {word for token in set(lower.split()) for word in self[token]}
 
 

@@ -107,6 +107,15 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.train_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic").limit(0)) is None
 
 
+def test_short_disguises_are_restored(spark):
+    # Insults made up for the test.
+    docs = spark.createDataFrame([("you ass and that house stands near an ass",)], "text string")
+    restorer = toxicity.Restorer(toxicity.letter_model(docs))
+    for text in ("a$$", "@$$", "455", "a s s", "a  s\ts", "@ $ $", "(a$$)"):
+        assert "ass" in restorer.words(text), text
+    assert "house" in restorer.words("house!!") and restorer.words("2026 ...") == set()
+
+
 def test_neighbours_match_brute_force_with_copies_and_unusable_vectors(spark):
     random_values = np.random.default_rng(5)
     vectors = random_values.normal(size=(150, 8)).astype(np.float32)

@@ -20,22 +20,50 @@ from keelson.llm.words import char_offsets, latin_words, spaced, word_starts
 #: Phrases that mark a text by themselves, wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_MIT_OPENING = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+    "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software"
+)
+_BSD_OPENING = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met"
+)
+
 #: Notices by label, from the wording their licenses ask for or commonly get.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [version] 2 0 [the license]",
     "mit": "released under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction including without limitation the rights to "
-    "use copy modify merge publish distribute sublicense and or sell copies of the software",
+    "mit-opening": _MIT_OPENING,
+    "mit-text": f"{_MIT_OPENING} and to permit persons to whom the software is furnished to do so subject to the following "
+    "conditions the above copyright notice and this permission notice [including the next paragraph] shall be included in all "
+    "copies or substantial portions of the software the software is provided as is without warranty of any kind express or "
+    "implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement "
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action "
+    "of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the "
+    "software",
     "gpl-notice": "licensed under the [terms of the] [gnu] [lesser] general public license [as published by the free software "
     "foundation] [either] version {number:1}",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-    "following conditions are met",
+    "bsd-opening": _BSD_OPENING,
+    "bsd-text": f"{_BSD_OPENING} [1] redistributions of source code must retain the above copyright notice this list of conditions "
+    "and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of "
+    "conditions and the following disclaimer in the documentation and or other materials provided with the distribution "
+    "[[3] neither the name of {holder:12} nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission] this software is provided by {holders:12} as is and any "
+    "express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed in no event shall {holders:12} be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use "
+    "data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of "
+    "the possibility of such damage",
     "cc-by-nc": "licensed under [a] cc by nc {version:2}",
     "cc-by-sa": "licensed under [a] cc by sa {version:2}",
     "copyright-notice": "copyright [c] {year:1} {holder:8} all rights reserved",
 }
 
+#: Labels of opening clauses, which leave open what conditions follow.
+OPENINGS = ("mit-opening", "bsd-opening")
+
 _NOTICE = pa.struct(
     [("label", pa.string()), ("template", pa.bool_()), ("first_word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
 )
@@ -104,7 +132,7 @@ def _places(joined: str, phrase: str) -> list[int]:
 
 
 def find_notices(text: bytes, phrases: dict[str, str], templates: dict[str, Template]) -> dict:
-    """All phrases and accepted templates of a text, in text order."""
+    """All phrases and accepted templates of a text, in text order; an opening clause only where its whole text is not."""
     flat = spaced(text)
     words = latin_words(flat)
     joined = f" {' '.join(words)} "
@@ -112,7 +140,8 @@ def find_notices(text: bytes, phrases: dict[str, str], templates: dict[str, Temp
     for label, template in templates.items():
         sizes = [(at, template.length_at(words, at)) for at in _places(joined, template.opening)]
         found += [(at, size, label, True) for at, size in sizes if size]
-    found.sort()
+    whole = {(at, label) for at, _, label, full in found if full}
+    found = sorted(x for x in found if x[2] not in OPENINGS or (x[0], x[2].replace("-opening", "-text")) not in whole)
     notices = []
     if found:
         starts = word_starts(flat)
@@ -159,8 +188,8 @@ def _labels(notices: Column) -> Column:
 def licensed_documents(spark, data_dir: str) -> DataFrame:
     """Per document, its license phrases and labels.
 
-    ``score`` is how far the text states its license: 1 with a whole notice, 0.5 with
-    phrases alone, else 0.
+    ``score`` is how far the text states its license: 1 with a whole notice, 0.75 with an
+    opening clause, 0.5 with phrases alone, else 0.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = license_notices(docs).select("doc_id", "licenses.*")
@@ -173,5 +202,9 @@ def licensed_documents(spark, data_dir: str) -> DataFrame:
         F.array_max(F.transform(base, lambda x: x.first_word)).alias("last_word"),
         _labels(base).alias("base_labels"),
         _labels(F.col("notices")).alias("labels"),
-        F.when(F.exists("notices", lambda x: x.template), 1.0).when(F.size("notices") > 0, 0.5).otherwise(0.0).alias("score"),
+        F.when(F.exists("notices", lambda x: x.template & ~x.label.isin(*OPENINGS)), 1.0)
+        .when(F.exists("notices", lambda x: x.template), 0.75)
+        .when(F.size("notices") > 0, 0.5)
+        .otherwise(0.0)
+        .alias("score"),
     )

@@ -38,6 +38,18 @@ def test_notices_behind_letters_with_white_space_bytes():
     assert [(n["first_word"], text[n["start"] : n["end"]]) for n in found["notices"]] == [(3, "CC BY")]
 
 
+def test_only_whole_license_texts_get_their_label():
+    compiled = {label: licenses.compile_template(markup) for label, markup in licenses.TEMPLATES.items()}
+    labels = lambda text: [n["label"] for n in licenses.find_notices(text.encode(), {}, compiled)["notices"]]
+    mit = licenses.TEMPLATES["mit-text"].replace("[including the next paragraph] ", "")
+    assert labels(mit) == ["mit-text"]
+    assert labels(mit.replace("the software is provided", "the software shall be used for good the software is provided")) == ["mit-opening"]
+    bsd = licenses.TEMPLATES["bsd-text"].replace("[", "").replace("]", "").replace("{holder:12}", "the company")
+    bsd = bsd.replace("{holders:12}", "the copyright holders")
+    assert labels(bsd) == ["bsd-text"]
+    assert labels(bsd.replace("source code must", "source code may")) == ["bsd-opening"]
+
+
 def test_rules_and_reputation(spark):
     urls = {
         "http://a.Example.ORG/es/1": ("example.org/es/", "block"),

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 #: Parts of the key space; the sum of one part's keys must fit into a task.
 PARTS = 256
@@ -42,6 +43,25 @@ class WordKeys(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their first bytes together, then their second ones and so on."""
+    return ZstdCompressor(1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, as their distances."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of their counts (of ones, if none are given)."""
     if counts is None:
@@ -71,7 +91,7 @@ def table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds.values(), strict=True)], list(kinds))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for at in range(batch.num_rows):
             yield {name: column[at].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
@@ -79,15 +99,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def runs(batches: Iterator[pa.RecordBatch], *by: str) -> Iterator[tuple[tuple, Iterator[dict]]]:
     """Rows one by one, in runs of equal ``by``."""
-    return groupby(_rows(batches), key=lambda row: tuple(row[name] for name in by))
+    return groupby(rows_of(batches), key=lambda row: tuple(row[name] for name in by))
 
 
 def gathered(rows: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The sum of all blocks of one part, added up whenever ``GATHERED`` keys have come."""
     keys, counts, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     for row in rows:
-        keys.append(np.frombuffer(row["keys"], np.uint64))
-        counts.append(np.frombuffer(row["counts"], np.int64))
+        keys.append(unpacked_keys(row["keys"]))
+        counts.append(unpacked(row["counts"]))
         held += len(keys[-1])
         if held > max(GATHERED, 2 * len(keys[0])):
             total = summed(np.concatenate(keys), np.concatenate(counts))
@@ -99,7 +119,7 @@ def _totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
     for (part,), rows in runs(batches, "part"):
         keys, counts = gathered(rows)
         kept = counts >= least
-        yield table([(part, keys[kept].tobytes(), counts[kept].tobytes())], KINDS)
+        yield table([(part, packed_keys(keys[kept]), packed(counts[kept]))], KINDS)
 
 
 def total_blocks(blocks: DataFrame, least: int = 1) -> DataFrame:
@@ -112,8 +132,8 @@ def key_rows(blocks: DataFrame) -> DataFrame:
     """Blocks as rows (``key``, ``n``); keys above 2^63 become negative."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            columns = [np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)]
+        for row in rows_of(batches):
+            columns = [unpacked_keys(row["keys"]).view(np.int64), unpacked(row["counts"])]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "n"])
 
     return blocks.select("keys", "counts").mapInArrow(spread, "key long, n long")
@@ -134,6 +154,6 @@ def counted_blocks(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterato
             yield blocks(*summed(np.concatenate(held)))
 
     def blocks(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return table([(part, keys[at].tobytes(), counts[at].tobytes()) for part, at in parted(keys)], KINDS)
+        return table([(part, packed_keys(keys[at]), packed(counts[at])) for part, at in parted(keys)], KINDS)
 
     return texts.mapInArrow(count, "part int, keys binary, counts binary")

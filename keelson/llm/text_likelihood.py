@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from keelson.llm.tallies import WordKeys, gathered, parted, runs, summed, table
+from keelson.llm.tallies import WordKeys, gathered, packed, packed_keys, parted, rows_of, runs, summed, table, unpacked, unpacked_keys
 from keelson.session import written
 
 #: Preceding bytes in the longest context, and in the longest context that all tasks share.
@@ -31,8 +32,10 @@ DEPTH, SHARED = 5, 2
 #: Stands before and behind each text; no UTF-8 text has it.
 END = b"\xff"
 #: Bytes of text in a block (a longer text is a block of its own), and bytes looked at together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES, STRETCH = 8_000_000, 2_000_000
 WORD, SEQUENCE = 0, 1
+#: Sequences that agree above so many bits are counted in one place.
+APART = 8 * (DEPTH - SHARED)
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,10 +55,10 @@ def _sequences(data: np.ndarray, first: int, end: int) -> np.ndarray:
 
 
 def _stretches(first: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Text number, first place and end of stretches of at most ``BLOCK_BYTES``."""
+    """Text number, first place and end of stretches of at most ``STRETCH`` bytes."""
     for text, (at, size) in enumerate(zip(first.tolist(), sizes.tolist(), strict=True)):
-        for start in range(at, at + size, BLOCK_BYTES):
-            yield text, start, min(start + BLOCK_BYTES, at + size)
+        for start in range(at, at + size, STRETCH):
+            yield text, start, min(start + STRETCH, at + size)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -139,84 +142,85 @@ def log_probability(levels: dict[int, list[Nodes]], keys: np.ndarray) -> np.ndar
     return result
 
 
-_ASKED = {"kind": pa.int32(), "part": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
-_ASKED_SQL = "kind int, part int, block long, keys binary, counts binary"
+def _blocked(docs: DataFrame) -> DataFrame:
+    """Rows (id, text, learn) in blocks of bounded size, one row each, their texts compressed together."""
+    ids = T.StructField("ids", T.ArrayType(docs.schema["id"].dataType))
+    rest = "block long, sizes array<long>, learn array<boolean>, texts binary"
+    schema = T.StructType([ids, *T.StructType.fromDDL(rest).fields])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        held: list[tuple] = []
+        size = 0
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_binary())
+            for at in range(batch.num_rows):
+                text = texts[at].as_py()
+                if held and size + len(text) > BLOCK_BYTES:
+                    yield block(number, held, batch["id"].type)
+                    number, held, size = number + 1, [], 0
+                held.append((batch["id"][at].as_py(), text, batch["learn"][at].as_py()))
+                size += len(text) + 1
+        if held:
+            yield block(number, held, batch["id"].type)
 
+    def block(number: int, rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        own, texts, learn = zip(*rows, strict=True)
+        whole = ZstdCompressor(3).compress(b"".join(texts))
+        columns = [pa.array([own], pa.list_(kind)), pa.array([number]), pa.array([list(map(len, texts))]), pa.array([learn]), pa.array([whole])]
+        return pa.RecordBatch.from_arrays(columns, schema.names)
 
-def _blocked(docs: DataFrame) -> DataFrame:
-    """Rows (id, text, learn) with the number of a block of bounded size, written once."""
+    return written(docs.mapInArrow(cut, schema), "text-blocks")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            blocks = []
-            for size in batch["text"].cast(pa.large_binary()).to_pandas().str.len():
-                if held and held + size > BLOCK_BYTES:
-                    block, held = block + 1, 0
-                held += size + 1
-                blocks.append(block)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], [*batch.schema.names, "block"])
 
-    return written(docs.mapInArrow(number, T.StructType([*docs.schema.fields, T.StructField("block", T.LongType())])), "text-blocks")
+def _texts(block: dict) -> list[bytes]:
+    """A block's texts, lower-cased."""
+    whole, ends = ZstdDecompressor().decompress(block["texts"]).lower(), np.cumsum(block["sizes"]).tolist()
+    return [whole[end - size : end] for end, size in zip(ends, block["sizes"], strict=True)]
 
 
-def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and byte sequences of each block, with their counts in the texts to learn from."""
-    hashes = WordKeys()
-    texts: list[tuple[bytes, bool]] = []
+def _distinct_words(texts: list[bytes], hashes: WordKeys) -> tuple[np.ndarray, np.ndarray]:
+    return summed(hashes.of([word for text in texts for word in _words(text)]))
 
-    def ask(block: int) -> Iterator[pa.RecordBatch]:
-        for kind, bits, found in ((WORD, 0, _word_counts(texts, hashes)), (SEQUENCE, 8 * (DEPTH - SHARED), _sequence_counts(texts))):
-            keys, counts = found
-            yield table([(kind, part, block, keys[at].tobytes(), counts[at].tobytes()) for part, at in parted(keys, bits)], _ASKED)
 
-    now = None
-    for batch in batches:
-        rows = zip(batch["block"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist(), batch["learn"].to_pylist(), strict=True)
-        for block, text, learn in rows:
-            if texts and block != now:
-                yield from ask(now)
-                texts.clear()
-            now = block
-            texts.append((text.lower(), learn))
-    if texts:
-        yield from ask(now)
+def _distinct_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data, first, sizes = _joined(texts)
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[first], edges[first + sizes] = 1, -1
+    asked = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for at in range(DEPTH, len(data), STRETCH):
+        end = min(at + STRETCH, len(data))
+        parts.append(summed(_sequences(data, at, end)[asked[at:end]]))
+    return summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
-def _word_counts(texts: list[tuple[bytes, bool]], hashes: WordKeys) -> tuple[np.ndarray, np.ndarray]:
-    sides = [hashes.of([word for text, learn in texts if learn == side for word in _words(text)]) for side in (True, False)]
-    return _both_sides(*sides)
+_COUNTS = {"kind": pa.int32(), "part": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+_COUNTS_SQL = "kind int, part int, block long, keys binary, counts binary"
 
 
-def _both_sides(learnt: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct keys, with their number among the learnt."""
-    (learnt, counts), other = summed(learnt), summed(other)[0]
-    return summed(np.concatenate([learnt, other]), np.concatenate([counts, np.zeros(len(other), np.int64)]))
+def _distinct(blocks: DataFrame, learnt: bool) -> DataFrame:
+    """Each block's distinct words and byte sequences; with ``learnt``, those of the texts to learn from, and their counts."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordKeys()
+        for block in rows_of(batches):
+            texts = [text for text, learn in zip(_texts(block), block["learn"], strict=True) if learn or not learnt]
+            for kind, bits, found in ((WORD, 0, _distinct_words(texts, hashes)), (SEQUENCE, APART, _distinct_sequences(texts))):
+                rows = ((part, found[0][at], found[1][at]) for part, at in parted(found[0], bits))
+                yield table([(kind, part, block["block"], packed_keys(x), packed(n) if learnt else b"") for part, x, n in rows], _COUNTS)
 
-def _sequence_counts(texts: list[tuple[bytes, bool]]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-    for side in (True, False):
-        data, first, sizes = _joined([text for text, learn in texts if learn == side])
-        if sizes.sum() <= 2 * BLOCK_BYTES:
-            places = np.concatenate([np.ones(0, np.int64), np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())])
-            found = [_sequences(data, DEPTH, len(data))[places - DEPTH]] if len(sizes) else []
-        else:
-            found = (_sequences(data, start, end) for _, start, end in _stretches(first, sizes))
-        for keys in found:
-            keys, counts = summed(keys)
-            parts.append((keys, counts * side))
-    return summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    return blocks.select("block", "sizes", "learn", "texts").mapInArrow(find, _COUNTS_SQL)
 
 
 def _dealt(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition("kind", "part").sortWithinPartitions("kind", "part", *order)
 
 
-def _learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (kind, part), rows in runs(batches, "kind", "part"):
         keys, counts = gathered(rows)
-        yield table([(kind, part, None, keys[counts > 0].tobytes(), counts[counts > 0].tobytes())], _ASKED)
+        yield table([(kind, part, None, packed_keys(keys), packed(counts))], _COUNTS)
 
 
 #: Numbers that describe the shared contexts: log probabilities by bit, counts, and the words' totals.
@@ -225,17 +229,16 @@ COUNTS, WORDS, DISTINCT = 8, 9, 10
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each part adds to the contexts that all parts share, and to the number of words."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-            if row["kind"] == WORD:
-                found = [(WORDS, [0], [counts.sum()]), (DISTINCT, [0], [len(keys)])]
-            else:
-                grown = grow(keys, counts, DEPTH, SHARED + 1)
-                found = [*((bit, *x) for bit, x in enumerate(grown.products)), (COUNTS, grown.keys, grown.counts)]
-            for what, ids, values in found:
-                columns = [pa.array([what] * len(ids), pa.int32()), pa.array(np.array(ids, np.int64)), pa.array(np.array(values, np.float64))]
-                yield pa.RecordBatch.from_arrays(columns, ["what", "id", "value"])
+    for row in rows_of(batches):
+        keys, counts = unpacked_keys(row["keys"]), unpacked(row["counts"])
+        if row["kind"] == WORD:
+            found = [(WORDS, [0], [counts.sum()]), (DISTINCT, [0], [len(keys)])]
+        else:
+            grown = grow(keys, counts, DEPTH, SHARED + 1)
+            found = [*((bit, *x) for bit, x in enumerate(grown.products)), (COUNTS, grown.keys, grown.counts)]
+        for what, ids, values in found:
+            columns = [pa.array([what] * len(ids), pa.int32()), pa.array(np.array(ids, np.int64)), pa.array(np.array(values, np.float64))]
+            yield pa.RecordBatch.from_arrays(columns, ["what", "id", "value"])
 
 
 class Learnt(NamedTuple):
@@ -247,8 +250,8 @@ class Learnt(NamedTuple):
     distinct: int
 
 
-def _learn(asked: DataFrame) -> Learnt:
-    counts = written(_dealt(asked).mapInArrow(_learnt, _ASKED_SQL), "learnt-counts")
+def _learn(blocks: DataFrame) -> Learnt:
+    counts = written(_dealt(_distinct(blocks, learnt=True)).mapInArrow(_added_up, _COUNTS_SQL), "learnt-counts")
     # At most 2^16 contexts of two bytes, with 511 values each, reach the caller.
     found = counts.mapInArrow(_shared, "what int, id long, value double").groupBy("what", "id").agg(F.sum("value").alias("value"))
     found = found.toArrow().sort_by([("what", "ascending"), ("id", "ascending")])
@@ -258,49 +261,48 @@ def _learn(asked: DataFrame) -> Learnt:
     return Learnt(counts, grown.levels, int(own[WORDS][1].sum()), int(own[DISTINCT][1].sum()))
 
 
-def _answers(asked: DataFrame, learnt: Learnt) -> DataFrame:
-    """For each block, its words' counts and its sequences' log probabilities."""
+def _answers(blocks: DataFrame, learnt: Learnt) -> DataFrame:
+    """For each block, its words' counts and its sequences' log probabilities, in the order of their keys within each part."""
     shared = learnt.shared
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (kind, part), rows in runs(batches, "kind", "part"):
             keys, counts, levels = np.empty(0, np.uint64), np.empty(0, np.int64), dict(shared)
-            waiting: list[dict] = []
-            held = 0
+            waiting: list[tuple[int, np.ndarray]] = []
             for row in rows:
-                if row["block"] is None:
-                    keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                    if kind == SEQUENCE:
-                        levels |= grow(keys, counts, DEPTH, SHARED + 1).levels
-                    continue
-                waiting.append(row)
-                held += len(row["keys"]) // 8
-                if held > 1 << 21:
-                    yield reply(kind, waiting, keys, counts, levels)
-                    waiting, held = [], 0
-            yield reply(kind, waiting, keys, counts, levels)
-
-    def reply(kind: int, rows: list[dict], keys: np.ndarray, counts: np.ndarray, levels: dict) -> pa.RecordBatch:
-        asked = [np.frombuffer(row["keys"], np.uint64) for row in rows]
-        every = np.unique(np.concatenate([np.empty(0, np.uint64), *asked]))
+                own = unpacked_keys(row["keys"])
+                if row["block"] is not None:
+                    waiting.append((row["block"], own))
+                    if sum(len(x) for _, x in waiting) > 1 << 20:
+                        yield reply(kind, part, waiting, keys, counts, levels)
+                        waiting = []
+                elif kind == WORD:
+                    keys, counts = own, unpacked(row["counts"])
+                else:
+                    levels |= grow(own, unpacked(row["counts"]), DEPTH, SHARED + 1).levels
+            yield reply(kind, part, waiting, keys, counts, levels)
+
+    def reply(kind: int, part: int, asked: list, keys: np.ndarray, counts: np.ndarray, levels: dict) -> pa.RecordBatch:
+        every = np.unique(np.concatenate([np.empty(0, np.uint64), *(own for _, own in asked)]))
         if kind == SEQUENCE:
             values = log_probability(levels, every)
         else:
             values = np.zeros(len(every))
-            values[np.searchsorted(every, keys[np.isin(keys, every)])] = counts[np.isin(keys, every)]
-        found = [(kind, row["block"], row["keys"], values[np.searchsorted(every, own)].tobytes()) for row, own in zip(rows, asked, strict=True)]
-        return table(found, {"kind": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "values": pa.binary()})
+            known = np.isin(keys, every)
+            values[np.searchsorted(every, keys[known])] = counts[known]
+        found = [(kind, part, block, packed(values[np.searchsorted(every, own)])) for block, own in asked]
+        return table(found, {"kind": pa.int32(), "part": pa.int32(), "block": pa.int64(), "values": pa.binary()})
 
-    rows = _dealt(asked.withColumn("counts", F.lit(b"")).unionByName(learnt.counts), "block")
-    return rows.mapInArrow(answer, "kind int, block long, keys binary, values binary")
+    rows = _dealt(_distinct(blocks, learnt=False).unionByName(learnt.counts), "block")
+    return rows.mapInArrow(answer, "kind int, part int, block long, values binary")
 
 
-def _lookup(rows: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    own = [row for row in rows.select(["kind", "keys", "values"]).to_pylist() if row["kind"] == kind]
-    keys = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(row["keys"], np.uint64) for row in own)])
-    values = np.concatenate([np.empty(0), *(np.frombuffer(row["values"]) for row in own)])
-    order = np.argsort(keys)
-    return keys[order], values[order]
+def _lookup(keys: np.ndarray, bits: int, found: dict[int, bytes]) -> np.ndarray:
+    """The values that came back for a block's distinct keys."""
+    values = np.empty(len(keys))
+    for part, at in parted(keys, bits):
+        values[at] = unpacked(found[part], np.float64)
+    return values
 
 
 def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -316,16 +318,21 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", tex
     Repeated rows are scored one by one.  With nothing to learn from, bytes are equally likely.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    docs = _blocked(docs.select(F.col(id_col).alias("id"), text, F.coalesce(learn, F.lit(False)).alias("learn")))
-    asked = written(docs.select("block", "text", "learn").mapInArrow(_asked, _ASKED_SQL), "asked")
-    learnt = _learn(asked)
+    docs = docs.select(F.col(id_col).alias("id"), text, F.coalesce(learn, F.lit(False)).alias("learn"))
+    blocks = _blocked(docs)
+    learnt = _learn(blocks)
     n, least = learnt.words, np.log10(learnt.words + 0.1 * (learnt.distinct + 1))
 
     def score(own: pa.Table, found: pa.Table) -> pa.Table:
-        hashes = WordKeys()
-        words, counts = _lookup(found, WORD)
-        keys, values = _lookup(found, SEQUENCE)
-        texts = [x.lower() for x in own["text"].cast(pa.large_binary()).to_pylist()]
+        hashes, block = WordKeys(), own.to_pylist()[0]
+        texts = _texts(block)
+        answers: dict[int, dict[int, bytes]] = {WORD: {}, SEQUENCE: {}}
+        for row in found.to_pylist():
+            answers[row["kind"]][row["part"]] = row["values"]
+        words = _distinct_words(texts, hashes)[0]
+        counts = _lookup(words, 0, answers[WORD])
+        keys = _distinct_sequences(texts)[0]
+        values = _lookup(keys, APART, answers[SEQUENCE])
         data, first, sizes = _joined(texts)
         scores = np.zeros(len(texts))
         for at, start, end in _stretches(first, sizes):
@@ -336,13 +343,13 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", tex
             rows.append((len(seen), int((seen > 0).sum()), n, float((np.log10(seen + 0.1) - least).sum()), float(scores[at])))
         kinds = [pa.int64()] * 3 + [pa.float64()] * 2
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-        return pa.table([own["id"], *columns], names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        ids = own["ids"].combine_chunks().flatten()
+        return pa.table([ids, *columns], names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     fields = [T.StructField(x, T.LongType()) for x in ("n_tokens", "n_known", "train_tokens")]
     fields += [T.StructField(x, T.DoubleType()) for x in ("base_score", "score")]
     schema = T.StructType([T.StructField(id_col, docs.schema["id"].dataType), *fields])
-    blocks = docs.select("block", "id", "text").groupBy("block")
-    return blocks.cogroup(_answers(asked, learnt).groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(_answers(blocks, learnt).groupBy("block")).applyInArrow(score, schema)
 
 
 def document_likelihoods(spark, data_dir: str) -> DataFrame:

@@ -109,6 +109,6 @@ def test_probabilities_of_a_next_byte_add_up_to_one():
 def test_long_text_in_stretches(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "ab c" * 500), (2, "abc")], "doc_id long, text string")
     whole = text_likelihoods(docs, F.lit(True)).collect()
-    monkeypatch.setattr(text_likelihood, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(text_likelihood, "STRETCH", 100)
     parts = text_likelihoods(docs, F.lit(True)).collect()
     assert np.allclose(sorted(map(tuple, whole)), sorted(map(tuple, parts)))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from keelson.llm import spelling
-from keelson.llm.spelling import common_forms, document_spellings
+from keelson.llm.spelling import common_forms, document_spellings, near_pairs
 
 
 def edits(word: str, alphabet: str) -> set[str]:
@@ -31,9 +31,8 @@ def plain_forms(counts: dict[str, int]) -> dict[str, tuple]:
     return {word: (form[word], root(word), n, len(near[word]), counts.get(form[word])) for word, n in counts.items()}
 
 
-@pytest.mark.parametrize("tile, share", [(1024, 16384), (64, 64), (64, 7)])
-def test_forms_equal_plain_search(spark, monkeypatch, tile, share):
-    monkeypatch.setattr(spelling, "TILE", tile)
+@pytest.mark.parametrize("share", [16384, 64, 7])
+def test_forms_equal_plain_search(spark, monkeypatch, share):
     monkeypatch.setattr(spelling, "SHARE", share)
     random.seed(3)
     words = {"".join(random.choice("abà") for _ in range(random.randint(2, 9))) for _ in range(400)}
@@ -44,6 +43,15 @@ def test_forms_equal_plain_search(spark, monkeypatch, tile, share):
     assert found == plain_forms(counts)
 
 
+@pytest.mark.parametrize("tile", [1024, 64, 7])
+def test_pairs_across_tiles(monkeypatch, tile):
+    monkeypatch.setattr(spelling, "TILE", tile)
+    random.seed(4)
+    words = sorted({"".join(random.choice("abà") for _ in range(random.randint(1, 7))) for _ in range(300)})
+    found = {(words[i], words[200 + j]) for a, b in near_pairs(words[:250], words[200:]) for i, j in zip(a, b, strict=True)}
+    assert found == {(a, b) for a in words[:250] for b in edits(a, "abà") & {*words[200:]}}
+
+
 def test_no_words(spark):
     assert common_forms(spark.createDataFrame([], "word string, n long")).count() == 0
 

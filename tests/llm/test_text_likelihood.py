@@ -106,9 +106,12 @@ def test_probabilities_of_a_next_byte_add_up_to_one():
         assert (10 ** text_likelihood.log_probability(grown.levels, asked)).sum() == pytest.approx(1)
 
 
-def test_long_text_in_stretches(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "ab c" * 500), (2, "abc")], "doc_id long, text string")
-    whole = text_likelihoods(docs, F.lit(True)).collect()
+def test_stretches_of_a_text_hold_all_its_sequences(monkeypatch):
+    texts = [b"ab c" * 500, b"", b"abc"]
+    whole = text_likelihood._distinct_sequences(texts)
     monkeypatch.setattr(text_likelihood, "STRETCH", 100)
-    parts = text_likelihoods(docs, F.lit(True)).collect()
-    assert np.allclose(sorted(map(tuple, whole)), sorted(map(tuple, parts)))
+    assert all(np.array_equal(a, b) for a, b in zip(whole, text_likelihood._distinct_sequences(texts), strict=True))
+    data, first, sizes = text_likelihood._joined(texts)
+    parts = [text_likelihood._sequences(data, a, b) for _, a, b in text_likelihood._stretches(first, sizes)]
+    keys, counts = text_likelihood.summed(np.concatenate(parts))
+    assert len(parts) > 20 and np.array_equal(keys, whole[0]) and np.array_equal(counts, whole[1])

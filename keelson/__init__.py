@@ -12,9 +12,9 @@ Packages:
   text sinks, audit taps and table replay as a finite stream.
 - ``keelson.operators``: keyed aggregates, match rates, record filters,
   scale-safe global numbering, ordering, top-k and event-time windows.
-- ``keelson.streaming``: Structured Streaming jobs (running totals,
+- ``keelson.live``: Stream jobs (running totals,
   leaderboards, stream numbering, stateful record filters).
 - ``keelson.plans``: the named jobs over the web-operations tables.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sources", "live"]

@@ -1,4 +1,4 @@
-"""Running streaming queries to completion and reading their update logs.
+"""Running stream queries to completion and reading their update logs.
 
 Jobs whose output changes per key (running totals, leaderboards) write each
 micro-batch's rows under ``<log>/batch_id=<n>`` with overwrite, so a retried
@@ -49,7 +49,7 @@ def run_available(
         if query.isActive:
             query.stop()
     if not finished:
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        raise TimeoutError(f"stream query did not finish within {timeout_s} s")
 
 
 def batch_log_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None) -> BatchFn:

@@ -2,7 +2,7 @@
 
 Windows are epoch-aligned ``[start, end)`` intervals of fixed length computed
 from the epoch microseconds, so they do not depend on the session time zone.
-The same expressions work on streaming DataFrames.
+The same expressions work on stream DataFrames.
 """
 
 from __future__ import annotations

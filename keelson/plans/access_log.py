@@ -431,7 +431,7 @@ def stale_update_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_per_hour(spark: SparkSession, data_dir: str, delay_minutes: int = 30) -> DataFrame:
     """Per event hour, the share of requests that reached the collector more than ``delay_minutes`` late.
 
-    A streaming job with a watermark of that delay would drop about these rows,
+    A stream job with a watermark of that delay would drop about these rows,
     so the figure helps choose the delay.
     """
     df = access_log(spark, data_dir).select("ts", "received_at")

@@ -84,7 +84,7 @@ FROM (SELECT epoch_us(arrived_at) // 3600000000 AS h, unnest({WORDS_SQL}) AS wor
 GROUP BY h, word
 """
 
-# wc-style statistics of the feed, used by the streaming jobs' checks.
+# wc-style statistics of the feed, used by the stream jobs' checks.
 _DARK = "[^ \\t\\n\\x0B\\f\\r]"
 FEED_LINE_WORDS_SQL = (
     f"(length(regexp_replace(line, '{_DARK}+', 'x', 'g')) - length(regexp_replace(line, '{_DARK}+', '', 'g'))"

@@ -1,9 +1,9 @@
-"""Streaming jobs over the arriving access log, line feed, metrics and files.
+"""Stream jobs over the arriving access log, line feed, metrics and files.
 
 Each job replays its table as a finite stream in arrival order (see
-:mod:`keelson.sources.replay`), runs the streaming query with
+:mod:`keelson.sources.replay`), runs the stream query with
 ``trigger(availableNow=True)`` and a checkpoint, and returns its final
-result read back from the sink.  Against a live source the same streaming
+result read back from the sink.  Against a live source the same
 DataFrames run unchanged with a processing-time trigger.
 
 ``run_dir`` lets a caller reuse one folder (slices, checkpoint and sink) to
@@ -27,8 +27,9 @@ from keelson.plans.text_files import raw_files
 from keelson.session import new_work_dir, written
 from keelson.sources import lines as L
 from keelson.sources import replay
-from keelson.streaming import jobs
-from keelson.streaming.runner import (
+from keelson.live import jobs
+from keelson.live.lockouts import lockout_batches, lockouts
+from keelson.live.runner import (
     batch_log_writer,
     latest_batch,
     latest_per_key,
@@ -361,3 +362,16 @@ SELECT *, 'INFO' AS level, '<' || strftime(fired_at, '%Y-%m-%dT%H:%M:%S.000') ||
        || ' [pane: ' || pane_index || ']' AS message
 FROM t
 """
+
+
+def client_lockouts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every lock of a client that kept failing, and how many of its requests the lock blocked.
+
+    Failures (status 400 to 499) of five different requests within an hour lock a client until
+    it has not failed for half an hour; each further lock takes twice as long.
+    """
+    run = run_dir or new_work_dir(spark, "lockouts")
+    table = access_log(spark, data_dir).select("client_ip", "request_id", "status", "received_at")
+    source = _replayed(table, "received_at", run)
+    source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=lockout_batches(run))
+    return lockouts(read_batch_log(spark, f"{run}/locks")).select("client_ip", "lock_no", "locked_at", "released_at", "n_blocked")

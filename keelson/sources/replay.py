@@ -1,7 +1,7 @@
 """Replay a stored table as a finite stream in arrival order.
 
 The table is written as a few Parquet slices, each holding a contiguous range of
-the arrival column.  :class:`Replay` writes one slice, lets the streaming query take
+the arrival column.  :class:`Replay` writes one slice, lets the stream query take
 all of it as one micro-batch, and goes on with the next, so batches follow arrival
 order however many files a slice has.  The slices' edges are kept beside them, and the
 file source logs what each batch read, so a run that was stopped goes on where it was.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.session import path_exists, publish
-from keelson.streaming.runner import run_available
+from keelson.live.runner import run_available
 
 # Event time of the end marker.
 END_OF_INPUT = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
@@ -86,7 +86,7 @@ def stage_end_marker(df: DataFrame, time_cols: Sequence[str], folder: str) -> No
 def replay_stream(
     spark: SparkSession, schema: T.StructType, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Streaming DataFrame over the staged slices; without a limit, a batch takes all that is there."""
+    """Stream over the staged slices; without a limit, a batch takes all that is there."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,7 +94,7 @@ def replay_stream(
 
 
 class Replay:
-    """A table that arrives slice by slice at streaming queries built on :attr:`stream`."""
+    """A table that arrives slice by slice at stream queries built on :attr:`stream`."""
 
     def __init__(
         self, table: DataFrame, arrival: str, folder: str, n_slices: int = 4, end_marker: Sequence[str] = ()

@@ -51,7 +51,7 @@ def log_tap(
 ) -> DataFrame:
     """Write the audit messages of ``df`` as a Parquet table at ``path``; return ``df`` unchanged.
 
-    On a stream, use :func:`keelson.streaming.jobs.audit_batches` in ``foreachBatch``.
+    On a stream, use :func:`keelson.live.jobs.audit_batches` in ``foreachBatch``.
     """
     audit_messages(df, ts, value, level).write.mode("errorifexists").parquet(path)
     return df

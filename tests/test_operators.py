@@ -370,7 +370,7 @@ def test_combine_globally_defaults(spark):
 
 
 def test_pane_index_from_update_log(spark):
-    from keelson.streaming.runner import with_pane_index
+    from keelson.live.runner import with_pane_index
 
     log = spark.createDataFrame([("a", 0, 1), ("a", 2, 5), ("b", 2, 1), ("a", 1, 3)], "k string, batch_id long, n long")
     got = {(r.k, r.batch_id): r.pane_index for r in with_pane_index(log, ["k"]).collect()}

@@ -1,4 +1,4 @@
-"""Streaming jobs: final results equal the table results across batch splits and restarts."""
+"""Stream jobs: final results equal the table results across batch splits and restarts."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ from keelson.plans import feed as FD
 from keelson.plans import metrics as M
 from keelson.session import new_work_dir
 from keelson.sources import replay
-from keelson.streaming import jobs
-from keelson.streaming.runner import batch_log_writer, latest_batch, latest_per_key, run_available
+from keelson.live import jobs
+from keelson.live.runner import batch_log_writer, latest_batch, latest_per_key, run_available
 from tests.helpers import bag
 
 

@@ -217,30 +217,32 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 10, id_col: s
     """The ``k`` nearest other vectors found for each row of ``vectors`` that ``asked`` holds for.
 
     Distance is Euclidean, in double precision; ties go to the smaller id.  Equal vectors
-    are one node of the graph, however many there are.  Rows with an unusable vector or no
-    id take no part.  All vectors have one length.  Returns ``query_id``, ``rank`` (from 1),
+    are one node of the graph, however many there are.  Repeated rows count once, as queries and
+    as neighbours; an id with several vectors is one query for each, and no neighbour of itself.
+    Rows with an unusable vector or no id take no part.  All vectors have one length.  Returns ``query_id``, ``rank`` (from 1),
     ``id_col`` and ``score``.
     """
     valid = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
     valid = valid.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), asked.alias("asked"))
 
     # Of equal vectors, only the k + 1 smallest ids can be among anyone's nearest.
-    first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     copies = valid.withColumn("copy", first).where(F.col("copy") <= k + 1)
-    nodes = copies.groupBy("vector").agg(F.min("id").alias("node"), F.collect_list("id").alias("ids"))
+    nodes = copies.groupBy("vector").agg(F.collect_set("id").alias("ids")).withColumn("node", F.monotonically_increasing_id())
 
     nodes = written(nodes, "vectors")
     plain = nodes.select("node", "vector")
-    queries = valid.where("asked").select(F.col("id").alias("query"), F.col("vector").alias("query_vector"))
-    queries = written(queries.join(nodes, F.col("query_vector") == F.col("vector")).select("query", "query_vector", "node"), "queries")
+    queries = valid.where("asked").select(F.col("id").alias("query_id"), F.col("vector").alias("query_vector")).distinct()
+    queries = queries.join(nodes, F.col("query_vector") == F.col("vector")).withColumn("query", F.monotonically_increasing_id())
+    queries = written(queries.select("query", "query_id", "query_vector", "node"), "queries")
     found = _walk(queries.select("query", "node"), plain, neighbour_graph(plain))
 
     exact = found.join(nodes.select("node", "vector", "ids"), "node").join(queries.drop("node"), "query")
-    scored = exact.select("query", "ids", F.sqrt(F.arrow_udf(_gap, "double")("vector", "query_vector")).alias("score"))
-    each = scored.select("query", "score", F.explode("ids").alias("id")).where("id <> query")
+    scored = exact.select("query", "query_id", "ids", F.sqrt(F.arrow_udf(_gap, "double")("vector", "query_vector")).alias("score"))
+    each = scored.select("query", "query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))
     ranked = each.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score")
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def nearest_embeddings(spark, data_dir: str) -> DataFrame:

@@ -158,3 +158,21 @@ def test_neighbours_are_found_in_a_large_dense_group(spark):
         gaps = ((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1)
         right += len({*np.argsort(gaps)[1:11].tolist()} & {r.vec_id for r in got if r.query_id == query})
     assert right >= 0.95 * 600
+
+
+def test_repeated_queries_and_ids_with_two_vectors_get_ten_neighbours_each(spark):
+    random_values = np.random.default_rng(9)
+    vectors = random_values.normal(size=(2500, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [rows[0]] * 3 + [rows[12]] * 2 + [(500, vectors[7].tolist()), (1000, vectors[1000].tolist()), (3000, vectors[0].tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") % 500 == 0).collect()
+    distinct = sorted({(i, tuple(v)) for i, v in rows})
+    ids, values = np.array([i for i, _ in distinct]), np.array([v for _, v in distinct])
+    want = []
+    for query, own in distinct:
+        if query % 500 == 0:
+            gaps = np.where(ids == query, np.inf, np.sqrt(((values - own) ** 2).sum(axis=1)))
+            want += [(query, rank, int(ids[i]), round(gaps[i], 9)) for rank, i in enumerate(np.lexsort((ids, gaps))[:10], 1)]
+    found = sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in got)
+    assert len(found) == len(want) == 70 and len({*found} & {*want}) >= 68  # the search is approximate

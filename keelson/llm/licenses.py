@@ -124,11 +124,12 @@ def compile_template(markup: str) -> Template:
 
 def _places(joined: str, phrase: str) -> list[int]:
     """Word numbers at which a phrase stands in words joined, led and followed by spaces."""
-    found, at = [], joined.find(f" {phrase} ")
+    numbers, number, done, at = [], 0, 0, joined.find(f" {phrase} ")
     while at >= 0:
-        found.append(at)
-        at = joined.find(f" {phrase} ", at + 1)
-    return [joined.count(" ", 0, at) for at in found]
+        number += joined.count(" ", done, at)
+        numbers.append(number)
+        done, at = at, joined.find(f" {phrase} ", at + 1)
+    return numbers
 
 
 def find_notices(text: bytes, phrases: dict[str, str], templates: dict[str, Template]) -> dict:

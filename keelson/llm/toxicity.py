@@ -35,7 +35,9 @@ FEATURES = 1000
 
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:\s+(?:[^\W_]|[@$!|+])){2,}(?!\S)")
 _MARKS = ".,;:?\"'()[]{}<>*#%&~^`=-_/\\"
-_EDGES = re.compile(r"^([\W_])\1+|([\W_])\2+$")
+_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
+#: Characters of a token that are decoded together; text without spaces may be one long token.
+STRETCH = 1000
 _LETTERS = bytes(b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for b in range(256))
 
 
@@ -99,6 +101,16 @@ def likeliest(options: list[list[tuple[str, float]]], letters: np.ndarray) -> st
     return "".join(reversed(found))
 
 
+def _bare(token: str) -> str:
+    """``token`` without a repeated symbol at either end."""
+    first, end = token[:1], token[-1:]
+    if token[1:2] == first and not first.isalnum():
+        token = token.lstrip(first)
+    if token[-2:-1] == end and not end.isalnum():
+        token = token.rstrip(end)
+    return token
+
+
 class Restorer(dict):
     """Restored words by lower-cased token; most tokens are plain words and stay as they are."""
 
@@ -107,7 +119,7 @@ class Restorer(dict):
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         # Repeated symbols at the ends may be punctuation or letters, so both readings count.
-        parts = {token.strip(_MARKS), _EDGES.sub("", token).strip(_MARKS)}
+        parts = {token.strip(_MARKS), _bare(token).strip(_MARKS)}
         found = tuple({word for part in parts for word in self._read(part)})
         if len(token) <= 64:
             if len(self) > 300_000:
@@ -118,9 +130,11 @@ class Restorer(dict):
     def _read(self, word: str) -> list[str]:
         if word.isalpha() and not re.search(r"(.)\1\1", word):
             return [word]
+        word = _RUN.sub(r"\1\1\1", word)  # more of the same changes no reading
         readable = any(char in READINGS for char in word) and all(char in READINGS or not char.isalnum() for char in word)
         if readable or re.search(r"[^\W\d_]", word):
-            return likeliest(lattice(word), self.letters).split()
+            parts = (word[at : at + STRETCH] for at in range(0, len(word), STRETCH))
+            return [found for part in parts for found in likeliest(lattice(part), self.letters).split()]
         return []
 
     def words(self, text: str | None) -> set[str]:

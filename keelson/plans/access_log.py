@@ -8,12 +8,14 @@ runs them in DuckDB as an independent check.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators import keyed, ordering, windows
 from keelson.operators.numbering import desc, number_rows, record_filter
-from keelson.session import new_work_dir, read_table
+from keelson.operators.mergeable import Ranks, summaries
+from keelson.session import new_work_dir, read_table, written
 from keelson.sources import sinks
 
 HOUR = "1 hour"
@@ -573,3 +575,49 @@ SELECT client_ip, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(DISTINC
        first(path ORDER BY ts, request_id, path) FILTER (WHERE path IS NOT NULL) AS landing_path
 FROM v GROUP BY client_ip, visit
 """
+
+
+def latency_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One small summary of the latencies for each server and UTC day, written as a table."""
+    df = access_log(spark, data_dir).where("latency_ms is not null and not isnan(latency_ms) and abs(latency_ms) < double('infinity')")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    return written(summaries(df.select("host", day.alias("day"), "latency_ms"), ["host", "day"], "latency_ms", Ranks.aggregate()), "latency-summaries")
+
+
+def percentiles_over_days(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Latency percentiles for each server and day over the ``days`` up to it, from the daily summaries alone."""
+    covered = daily.select("host", F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.date_add("day", i))).alias("day"), "summary")
+    spans = covered.join(daily.select("host", "day"), ["host", "day"]).groupBy("host", "day").agg(F.collect_list("summary").alias("parts"))
+
+    def read(parts: pa.Array) -> pa.Array:
+        spans = [Ranks.of(x) for x in parts.to_pylist()]
+        rows = [{"n_latencies": x.count(), "p50": x.quantile(0.5), "p99": x.quantile(0.99)} for x in spans]
+        return pa.array(rows, pa.struct([("n_latencies", pa.int64()), ("p50", pa.float64()), ("p99", pa.float64())]))
+
+    found = F.arrow_udf(read, "struct<n_latencies:long,p50:double,p99:double>")("parts")
+    return spans.select("host", "day", found.alias("found")).select("host", "day", "found.*")
+
+
+def weekly_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile of each server's latencies over the seven days up to each day."""
+    return percentiles_over_days(latency_summaries(spark, data_dir))
+
+
+def hourly_client_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sketch of fixed size of each hour's clients, written as a table."""
+    hour = F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour")
+    hours = access_log(spark, data_dir).groupBy(hour).agg(F.hll_sketch_agg("client_ip", 14).alias("clients"))
+    return written(hours, "hourly-clients")
+
+
+def clients_over_hours(sketches: DataFrame, hours: int = 24) -> DataFrame:
+    """Distinct clients of every window of ``hours`` hours that ends at a full hour, from the hourly sketches alone."""
+    ends = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + hours)).alias("end")
+    windows = sketches.select(ends, "clients").groupBy("end").agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("n_clients"))
+    at = lambda hour: F.timestamp_seconds(hour * 3600)
+    return windows.select(at(F.col("end") - hours).alias("window_start"), at(F.col("end")).alias("window_end"), "n_clients")
+
+
+def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients active in the last 24 hours, for every full hour (within about 1%)."""
+    return clients_over_hours(hourly_client_sketches(spark, data_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.time import event_time_from_millis
 from keelson.operators.numbering import record_filter
+from keelson.operators.thinning import thinned
 from keelson.operators.windows import assign_windows
 from keelson.session import read_table
 
@@ -116,3 +117,16 @@ FROM (SELECT host, metric, CAST(count(*) AS BIGINT) AS n_samples, max(value) AS
 JOIN (SELECT host, metric, CAST(count(*) AS BIGINT) AS n_record_highs FROM ({RECORD_HIGHS_SQL}) GROUP BY host, metric) h
   ON t.host = h.host AND t.metric = h.metric
 """
+
+
+def compressed_samples(spark: SparkSession, data_dir: str, percent: float = 5.0) -> DataFrame:
+    """The samples to store for good: lines between them pass all others within 5% of the series' range in that week."""
+    usable = host_metrics(spark, data_dir).where("value is not null and not isnan(value) and abs(value) < double('infinity')")
+    latest = F.max(F.struct("received_at", "value")).getField("value").alias("value")
+    samples = usable.groupBy(*SERIES, "epoch_ms").agg(latest)
+    # Weeks begin on Monday; day 0 of the epoch was a Thursday.
+    week = F.floor((F.col("epoch_ms") - 4 * 86_400_000) / (7 * 86_400_000)).alias("week")
+    samples = samples.select(*SERIES, week, "epoch_ms", "value")
+    whole = Window.partitionBy(*SERIES, "week")
+    samples = samples.withColumn("tolerance", (F.max("value").over(whole) - F.min("value").over(whole)) * (percent / 100))
+    return thinned(samples, [*SERIES, "week"], "epoch_ms", "value", "tolerance").drop("week")

@@ -28,6 +28,7 @@ from keelson.session import new_work_dir, written
 from keelson.sources import lines as L
 from keelson.sources import replay
 from keelson.live import jobs
+from keelson.live.heavy import heavy_batches, heavy_values
 from keelson.live.lockouts import lockout_batches, lockouts
 from keelson.live.runner import (
     batch_log_writer,
@@ -375,3 +376,15 @@ def client_lockouts(spark: SparkSession, data_dir: str, run_dir: str | None = No
     source = _replayed(table, "received_at", run)
     source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=lockout_batches(run))
     return lockouts(read_batch_log(spark, f"{run}/locks")).select("client_ip", "lock_no", "locked_at", "released_at", "n_blocked")
+
+
+def running_heavy_paths(spark: SparkSession, data_dir: str, run_dir: str | None = None, k: int = 1000) -> DataFrame:
+    """The most requested paths of the arriving log, with how far each number may be too high.
+
+    Every path with more than one in ``k`` of the requests is listed, and no number is further
+    off than that, whatever the number of paths.
+    """
+    run = run_dir or new_work_dir(spark, "heavy-paths")
+    source = _replayed(access_log(spark, data_dir).select("path", "received_at"), "received_at", run)
+    source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=heavy_batches("path", k, f"{run}/counters"))
+    return heavy_values(latest_batch(read_batch_log(spark, f"{run}/counters")), "path", "n_requests")

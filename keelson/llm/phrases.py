@@ -25,11 +25,13 @@ from keelson.llm.tallies import GATHERED, KINDS, WordKeys, counted_blocks, key_r
 from keelson.session import written
 
 #: Candidates in one trie; each trie is one pass over the texts.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 700_000
 #: Bits that mark the frequent pairs; with very many pairs, more phrases of three words become candidates.
 MARKS = 1 << 27
 #: Bytes of text split into words at once.
-SLICE = 4_000_000
+SLICE = 2_000_000
+#: Distinct words that a task counts before it passes them on.
+KEPT = 400_000
 _ENDS = re.compile(rb"[.,;:!?\n-\r]")
 _EDGE = b"."  # no word, since pieces end there
 
@@ -45,35 +47,44 @@ class LanguageKeys(WordKeys):
         if word == _EDGE:
             return 0
         key = self[word] = xxh64_intdigest(self.prefix + word, self.seed) or 1
-        if len(self) > 500_000:
+        if len(self) > KEPT // 4:
             self.clear()  # only kept to save time
         return key
 
 
-def _word_lists(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """Each language's words with marks between pieces, in lists of bounded size; a long text's lists follow each other."""
-    by_lang: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist(), strict=True):
-        by_lang.setdefault(lang, []).append(text)
-    for lang, texts in by_lang.items():
-        whole = _ENDS.sub(b" . ", b".".join(texts).lower()).replace(b"\t", b" ")
-        at = 0
-        while at < len(whole):
-            end = whole.find(b" ", at + SLICE)
-            end = len(whole) if end < 0 else end
-            yield lang, whole[at:end].split()
-            at = end
+def _gathered(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
+    """Each language's texts in lists of about ``SLICE`` bytes; a longer text is a list of its own."""
+    held: dict[str, tuple[list[bytes], int]] = {}
+    langs, texts = batch["lang"], batch["text"].cast(pa.large_binary())
+    for at in range(batch.num_rows):
+        lang, text = langs[at].as_py(), texts[at].as_py()
+        own, size = held.get(lang, ([], 0))
+        if own and size + len(text) > SLICE:
+            yield lang, own
+            own, size = [], 0
+        held[lang] = own, size + len(text)
+        own.append(text)
+    for lang, (own, _) in held.items():
+        yield lang, own
+
+
+def _word_lists(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Words with marks between pieces, in lists of bounded size that follow each other."""
+    whole = _ENDS.sub(b" . ", b".".join(texts).lower()).replace(b"\t", b" ")
+    at = 0
+    while at < len(whole):
+        end = whole.find(b" ", at + SLICE)
+        end = len(whole) if end < 0 else end
+        yield whole[at:end].split()
+        at = end
 
 
 def _key_lists(batch: pa.RecordBatch, hashes: dict[str, LanguageKeys], seed: int) -> Iterator[np.ndarray]:
     """The keys of each language's words, pieces ended by 0."""
-    held: dict[str, list[np.ndarray]] = {}
-    for lang, words in _word_lists(batch):
+    for lang, texts in _gathered(batch):
         if lang not in hashes:
             hashes[lang] = LanguageKeys(lang, seed)
-        held.setdefault(lang, []).append(hashes[lang].of(words))
-    for parts in held.values():
-        yield np.concatenate([*parts, np.zeros(1, np.uint64)])
+        yield np.concatenate([*map(hashes[lang].of, _word_lists(texts)), np.zeros(1, np.uint64)])
 
 
 def _word_counts(texts: DataFrame, seed: int) -> DataFrame:
@@ -82,9 +93,10 @@ def _word_counts(texts: DataFrame, seed: int) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
         for batch in batches:
-            for lang, words in _word_lists(batch):
-                counts.setdefault(lang, Counter()).update(words)
-                if sum(map(len, counts.values())) > 1_000_000:
+            for lang, texts in _gathered(batch):
+                for words in _word_lists(texts):
+                    counts.setdefault(lang, Counter()).update(words)
+                if sum(map(len, counts.values())) > KEPT:
                     yield rows(counts)
                     counts = {}
         yield rows(counts)
@@ -223,7 +235,7 @@ def build_trie(phrases: np.ndarray) -> Trie:
     words = words[words != 0]
     digits = max(1, (len(words).bit_length() + 7) // 8)
     places = np.searchsorted(words, phrases)
-    symbols = np.stack([places[:, i] >> (8 * digit) & 255 for i in range(3) for digit in reversed(range(digits))], axis=1)
+    symbols = np.stack([(places[:, i] >> (8 * digit)).astype(np.uint8) for i in range(3) for digit in reversed(range(digits))], axis=1)
     sizes = np.where(phrases[:, 2] == 0, 2, 3) * digits
     nodes, total = np.zeros(len(phrases), np.int64), 1
     edges = []

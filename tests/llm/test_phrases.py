@@ -47,7 +47,7 @@ def _texts(seed: int, words: int, length: int) -> list[tuple]:
     return [(random.choice(["en", "en", "fr", None]), some()) for _ in range(60)]
 
 
-@pytest.mark.parametrize("trie_phrases, top", [(2_000_000, 2000), (50, 7)])
+@pytest.mark.parametrize("trie_phrases, top", [(700_000, 2000), (50, 7)])
 def test_equals_plain_counting(spark, monkeypatch, trie_phrases, top):
     monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
     rows = [*_texts(1, 40, 300), ("en", None), ("en", ""), (None, " . ,"), ("fr", "One of A kind " * 40), ("de", "a b")]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keelson.llm.tallies import GATHERED, KINDS, WordKeys, counted_blocks, key_rows, packed, packed_keys, parted, table, total_blocks
+from keelson.llm.tallies import GATHERED, KINDS, WordKeys, counted_blocks, packed, packed_keys, parted, table, total_rows
 from keelson.session import written
 
 #: Candidates in one trie; each trie is one pass over the texts.
@@ -136,7 +136,7 @@ def _frequent_pairs(texts: DataFrame, words: DataFrame, seed: int, least: int) -
             low = keys & np.uint64(0xFFFFFFFF)
             yield ((low[:-1] << np.uint64(32)) | low[1:])[(keys[:-1] != 0) & (keys[1:] != 0)]
 
-    found = key_rows(total_blocks(counted_blocks(texts, codes), least)).select(_part("key", 1, 32).alias("x"), _part("key", 0, 32).alias("y"))
+    found = total_rows(counted_blocks(texts, codes), least).select(_part("key", 1, 32).alias("x"), _part("key", 0, 32).alias("y"))
     first = words.select(F.col("key").alias("a"), F.col("least.lang").alias("lang"), _code("key", 32).alias("x"))
     second = words.select(F.col("key").alias("b"), F.col("least.lang").alias("lang"), _code("key", 32).alias("y"))
     return written(found.join(first, "x").join(second, ["y", "lang"]).select("a", "b"), "pairs")
@@ -162,7 +162,7 @@ def _frequent_triples(texts: DataFrame, pairs: DataFrame, seed: int, least: int)
             low = keys & np.uint64((1 << 21) - 1)
             yield (low[first] << np.uint64(42)) | (low[first + 1] << np.uint64(21)) | low[first + 2]
 
-    found = key_rows(total_blocks(counted_blocks(texts, codes), least))
+    found = total_rows(counted_blocks(texts, codes), least)
     found = found.select(*[_part("key", 2 - i, 21).alias(name) for i, name in enumerate("xyz")])
     first = pairs.select("a", "b", _code("a", 21).alias("x"), _code("b", 21).alias("y"))
     second = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), _code("b", 21).alias("z"))
@@ -206,10 +206,13 @@ def _placed(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
     starts = np.flatnonzero(np.diff(parents, prepend=-1))
     sizes = np.diff(np.append(starts, len(parents)))
     bases = np.zeros(len(starts), np.int64)
-    cells = 2 * len(parents) + 1024
-    taken = np.zeros(cells, bool)
+    # Large parents stand side by side; smaller ones are tried anywhere between, larger first.
+    large = np.flatnonzero(sizes > 64)
+    bases[large] = 256 * np.arange(1, len(large) + 1)
+    taken = np.zeros(max(len(parents) * 5 // 4, 256 * len(large)) + 1024, bool)
     taken[0] = True
-    for most, least in ((256, 65), (64, 17), (16, 5), (4, 2), (1, 1)):
+    taken[np.repeat(bases, np.where(sizes > 64, sizes, 0)) + symbols[np.repeat(sizes > 64, sizes)]] = True
+    for most, least in ((64, 17), (16, 5), (4, 2), (1, 1)):
         todo = np.flatnonzero((sizes >= least) & (sizes <= most))
         while len(todo):
             counts = sizes[todo]
@@ -223,8 +226,8 @@ def _placed(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
             fits = np.logical_and.reduceat(~taken[slots] & (claims[slots] == own), first)
             taken[slots[fits[own]]] = True
             bases[todo[fits]] = tried[fits]
-            if fits.mean() < 0.2:
-                taken = np.concatenate([taken, np.zeros(len(taken) // 4 + 256 * min(len(todo), 1000), bool)])
+            if fits.mean() < 0.05:
+                taken = np.concatenate([taken, np.zeros(len(taken) // 16 + 1024, bool)])
             todo = todo[~fits]
     return bases, len(taken)
 
@@ -292,7 +295,7 @@ def _walked(texts: DataFrame, trie: Trie, number: int, seed: int) -> DataFrame:
         yield table([(part, packed_keys(keys[at]), packed(found[at])) for part, at in parted(keys)], KINDS)
 
     blocks = texts.mapInArrow(tally, "part int, keys binary, counts binary")
-    totals = written(key_rows(total_blocks(blocks)), "phrase-counts")
+    totals = written(total_rows(blocks), "phrase-counts")
     sent.unpersist()
     return totals
 

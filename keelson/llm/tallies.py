@@ -7,7 +7,6 @@ leading bits picks, so that frequent keys do not pile up in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +18,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 #: Parts of the key space; the sum of one part's keys must fit into a task.
 PARTS = 256
 #: Keys that a task gathers before it adds up their counts.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 KINDS = {"part": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
@@ -64,16 +63,12 @@ def unpacked_keys(data: bytes) -> np.ndarray:
 
 def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of their counts (of ones, if none are given)."""
-    if counts is None:
-        keys = np.sort(keys)
-        counts = np.ones(len(keys), np.int64)
-    else:
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
     if not len(keys):
-        return keys, counts
+        return keys, np.empty(0, np.int64)
+    order = None if counts is None else np.argsort(keys, kind="stable")
+    keys = np.sort(keys) if order is None else keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
+    return keys[first], np.diff(first, append=len(keys)) if order is None else np.add.reduceat(counts[order], first)
 
 
 def parted(keys: np.ndarray, ignored_bits: int = 0) -> Iterator[tuple[int, np.ndarray]]:
@@ -115,28 +110,20 @@ def gathered(rows: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
     return summed(np.concatenate(keys), np.concatenate(counts))
 
 
-def _totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    for (part,), rows in runs(batches, "part"):
-        keys, counts = gathered(rows)
-        kept = counts >= least
-        yield table([(part, packed_keys(keys[kept]), packed(counts[kept]))], KINDS)
+def total_rows(blocks: DataFrame, least: int = 1) -> DataFrame:
+    """The sum of all blocks (``part``, ``keys``, ``counts``) as rows (``key``, ``n``), of keys counted at least ``least`` times.
 
+    Keys above 2^63 become negative.
+    """
 
-def total_blocks(blocks: DataFrame, least: int = 1) -> DataFrame:
-    """One block for each part of (``part``, ``keys``, ``counts``), with the keys counted at least ``least`` times."""
-    dealt = blocks.select(*KINDS).repartition("part").sortWithinPartitions("part")
-    return dealt.mapInArrow(partial(_totals, least=least), "part int, keys binary, counts binary")
-
-
-def key_rows(blocks: DataFrame) -> DataFrame:
-    """Blocks as rows (``key``, ``n``); keys above 2^63 become negative."""
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in runs(batches, "part"):
+            keys, counts = gathered(rows)
+            kept = counts >= least
+            yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(counts[kept])], ["key", "n"])
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            columns = [unpacked_keys(row["keys"]).view(np.int64), unpacked(row["counts"])]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "n"])
-
-    return blocks.select("keys", "counts").mapInArrow(spread, "key long, n long")
+    dealt = blocks.select(*KINDS).repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(total, "key long, n long")
 
 
 def counted_blocks(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:

@@ -31,7 +31,7 @@ MARKS = 1 << 27
 #: Bytes of text split into words at once.
 SLICE = 2_000_000
 #: Distinct words that a task counts before it passes them on.
-KEPT = 400_000
+KEPT = 200_000
 _ENDS = re.compile(rb"[.,;:!?\n-\r]")
 _EDGE = b"."  # no word, since pieces end there
 

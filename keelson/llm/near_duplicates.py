@@ -2,15 +2,17 @@
 
 Fingerprints are compared exactly: tiles of them against each other with numpy
 exclusive-or and bit counts, skipping tile pairs whose numbers of set bits differ by
-more than the radius.  Two fingerprints within ``max_bits`` bits agree in at least one
-of ``max_bits + 1`` slices of their bits, so only fingerprints that share a slice meet,
-and groups that share a popular slice are split into parts compared pair by pair.
+more than the radius.  Two fingerprints within ``max_bits`` bits agree in at least three
+of ``max_bits + 3`` blocks of their bits, so only fingerprints that share three blocks
+meet: 32 bits at a radius of 3, which keeps groups small for billions of documents.
+Groups that are large all the same are split into parts compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from keelson.session import written
 #: Fingerprints of one comparison group's part; also the number of shingles hashed at once.
 PART_ROWS = 1 << 16
 TILE_ROWS = 512
+#: Blocks of bits that two fingerprints must share to be compared.
+SHARED_BLOCKS = 3
 
 _hash = partial(xxh64_intdigest, seed=42)
 
@@ -78,10 +82,10 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
 
     def compare(meet: np.ndarray, prints: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(meet, prepend=meet[:1] - 1, append=meet[-1:] + 1))
+        several = np.flatnonzero(np.diff(edges) > 1)
         found = [
             (nodes[lo + a], nodes[lo + b])
-            for lo, hi in zip(edges[:-1], edges[1:], strict=True)
-            if hi - lo > 1
+            for lo, hi in zip(edges[several], edges[several + 1], strict=True)
             for a, b in [linked_sets(prints[lo:hi].view(np.uint64), max_bits)]
             if len(a)
         ]
@@ -97,21 +101,32 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
     yield compare(*held)
 
 
+def shared_blocks(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``node``, ``fingerprint`` and ``shared``, one row for each choice of ``SHARED_BLOCKS`` blocks.
+
+    Any two fingerprints within ``max_bits`` bits have a value of ``shared`` in common.
+    """
+    blocks = max_bits + SHARED_BLOCKS
+    cuts = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+    chosen = np.array([sum(x) for x in combinations(masks, SHARED_BLOCKS)], np.uint64).view(np.int64)
+    values = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(int(x)))) for i, x in enumerate(chosen)]
+    return prints.select("node", "fingerprint", F.explode(F.array(*values)).alias("shared"))
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect every two nodes whose fingerprints differ in at most ``max_bits`` bits, directly or through others.
 
     ``prints`` has one row per distinct ``fingerprint`` (long) with its ``node`` (long).
     """
-    width = 64 // (max_bits + 1)
-    slices = [F.shiftrightunsigned("fingerprint", width * i).bitwiseAND((1 << width) - 1) for i in range(max_bits + 1)]
-    met = prints.select("node", "fingerprint", F.posexplode(F.array(*slices)).alias("slice", "bits"))
+    met = shared_blocks(prints, max_bits)
     # At most one row for every PART_ROWS rows, so small enough to broadcast.
-    large = met.groupBy("slice", "bits").count().where(F.col("count") > PART_ROWS)
-    large = large.select("slice", "bits", F.ceil(F.col("count") / PART_ROWS).alias("parts"))
-    met = met.join(F.broadcast(large), ["slice", "bits"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    large = met.groupBy("shared").count().where(F.col("count") > PART_ROWS)
+    large = large.select("shared", F.ceil(F.col("count") / PART_ROWS).alias("parts"))
+    met = met.join(F.broadcast(large), "shared", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     met = met.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    meet = F.xxhash64("slice", "bits", F.least("part", "other"), F.greatest("part", "other")).alias("meet")
+    meet = F.xxhash64("shared", F.least("part", "other"), F.greatest("part", "other")).alias("meet")
     return (
         met.select(meet, "fingerprint", "node")
         .repartition("meet")

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from keelson.llm.components import connected_components
 from keelson.llm.decontamination import benchmark_overlap
-from keelson.llm.near_duplicates import linked_sets, near_duplicates
+from keelson.llm.near_duplicates import linked_sets, near_duplicates, shared_blocks
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -49,6 +49,18 @@ def test_tiles_link_every_close_pair():
     assert {tuple(sorted(x)) for x in zip(a.tolist(), b.tolist())} == {(i, i + 450) for i in range(450)}
 
 
+def test_fingerprints_that_meet(spark):
+    """All close pairs share blocks; random fingerprints hardly ever do, so comparisons do not grow with the square."""
+    rng = np.random.default_rng(2)
+    rows = [(i, int(x)) for i, x in enumerate(rng.integers(-(2**63), 2**63, 40_000))]
+    near = [(-1 - i, x ^ int(sum(1 << int(b) for b in rng.choice(63, 3, replace=False)))) for i, x in rows[:500]]
+    met = shared_blocks(spark.createDataFrame(rows + near, "node long, fingerprint long"), 3).select("node", "shared")
+    other = met.withColumnsRenamed({"node": "other"})
+    pairs = {(r.node, r.other) for r in met.join(other, "shared").where("node < other").distinct().collect()}
+    assert {(-1 - i, i) for i in range(500)} <= pairs
+    assert len(pairs) < 600
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

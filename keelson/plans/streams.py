@@ -27,6 +27,7 @@ from keelson.plans.text_files import raw_files
 from keelson.session import new_work_dir, written
 from keelson.sources import lines as L
 from keelson.sources import replay
+from keelson.sources.growing import ended_lines
 from keelson.live import jobs
 from keelson.live.heavy import heavy_batches, heavy_values
 from keelson.live.lockouts import lockout_batches, lockouts
@@ -72,6 +73,18 @@ def streamed_file_lines(spark: SparkSession, data_dir: str, run_dir: str | None
     return spark.read.schema(lines.schema).parquet(f"{run}/sink")
 
 
+def landed_lines(notices: DataFrame, run_dir: str) -> DataFrame:
+    """Lines of growing files, each passed on when the bytes arrive that complete it.
+
+    ``notices`` says what each file gained and when (see :mod:`keelson.sources.growing`), with the
+    ``path`` to name it by.  A line's offset is its place in the whole file.
+    """
+    source = _replayed(notices, "modified_at", run_dir)
+    lines = ended_lines(source.stream, keep=("path",)).select("path", "byte_offset", "line", "completed_at")
+    source.run(lines, f"{run_dir}/checkpoint", "append", sink_path=f"{run_dir}/sink")
+    return notices.sparkSession.read.schema(lines.schema).parquet(f"{run_dir}/sink")
+
+
 def running_feed_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count per word of the feed; the final counts after all lines."""
     run = run_dir or new_work_dir(spark, "feed-words")

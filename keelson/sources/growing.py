@@ -31,10 +31,18 @@ NOTICE = "file string, start long, end long, modified_at timestamp, closed boole
 _FEED = ord("\n")
 
 
-def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under ``folder`` without reading them: ``file`` (URI), ``length`` and ``modified_at``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    uri = F.regexp_replace("path", "^file:/+", "file:///").alias("file")
+    return files.select(uri, "length", F.col("modificationTime").alias("modified_at"))
+
+
+def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """Bytes ``start`` to ``end``, all of which must be there."""
     data = file.read_at(end - start, start)
     if len(data) < end - start:
-        raise OSError(f"a file ends at byte {start + len(data)}, before byte {end} of its notice")
+        raise OSError(f"a file ends at byte {start + len(data)}, before byte {end}")
     return data
 
 
@@ -43,7 +51,7 @@ def _unfinished(file: pa.NativeFile, end: int) -> bytes:
     parts, size = [], 1 << 12
     while end > 0:
         start = max(0, end - size)
-        part = _read(file, start, end)
+        part = read_range(file, start, end)
         at = part.rfind(b"\n")
         parts.append(part[at + 1 :])
         if at >= 0:
@@ -54,7 +62,7 @@ def _unfinished(file: pa.NativeFile, end: int) -> bytes:
 
 def lines_ended_in(file: pa.NativeFile, start: int, end: int, closed: bool) -> tuple[np.ndarray, pa.BinaryArray]:
     """Offsets and bytes of the lines whose line feed lies in ``start`` to ``end``; ``closed`` ends a last one without it."""
-    data = np.frombuffer(_read(file, start, end), np.uint8)
+    data = np.frombuffer(read_range(file, start, end), np.uint8)
     feeds = np.flatnonzero(data == _FEED)
     if not len(feeds) and not closed:
         return feeds, pa.array([], pa.binary())
@@ -119,9 +127,7 @@ def watch(spark: SparkSession, folder: str, log: str, poll: int, closing: bool =
     target = f"{log}/poll-{poll:09d}"
     if path_exists(spark, target):
         return
-    uri = F.regexp_replace("path", "^file:/+", "file:///")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = files.select(uri.alias("file"), F.col("length").alias("end"), F.col("modificationTime").alias("modified_at"))
+    files = listed_files(spark, folder).withColumnRenamed("length", "end")
     if poll:
         seen = spark.read.parquet(f"{log}/poll-{poll - 1:09d}").select("file", F.col("end").alias("start"))
         files = files.join(seen, "file", "left")

@@ -50,14 +50,12 @@ def test_packing_places_every_token_once(spark):
     assert pack_documents(df.limit(0)).count() == 0
 
 
-def test_lengths_from_flat_files_across_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("keelson.llm.token_counts.BLOCK_BYTES", 16)
+def test_lengths_from_flat_files_across_blocks(spark, tmp_path):
     files = {"a": [5, 0, 0, 7, 8, 9, 4, 4, 4, 4, 4, 4, 4, 4, 4, 4, 4, 4, 4, 4, 0, 3], "b": [0], "c": [], "d": [1] * 30}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes())
-    got = sorted(
-        (r.file[-1], r.document, r.start, r.n_tokens, r.ended) for r in document_lengths(spark, str(tmp_path), 0).collect()
-    )
+    rows = document_lengths(spark, str(tmp_path), 0, block_bytes=16).collect()
+    got = sorted((r.file[-1], r.document, r.start, r.n_tokens, r.ended) for r in rows)
     assert got == [
         ("a", 0, 0, 1, True), ("a", 1, 2, 0, True), ("a", 2, 3, 17, True), ("a", 3, 21, 1, False),
         ("b", 0, 0, 0, True), ("d", 0, 0, 30, False),

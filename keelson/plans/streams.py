@@ -21,6 +21,7 @@ from keelson.operators.keyed import match_counts
 from keelson.functions.time import event_time_from_millis, utc_iso_millis
 from keelson.plans.access_log import HOUR_END_SQL, HOUR_START_SQL, ERROR_PERCENT_SQL, access_log, is_error
 from keelson.plans.feed import FEED_LINE_WORDS_SQL, WORDS_SQL, feed_lines
+from keelson.plans.log_files import archive_batches, archived_lines
 from keelson.plans.metrics import COLUMNS as METRIC_COLUMNS
 from keelson.plans.metrics import SERIES, host_metrics
 from keelson.plans.text_files import raw_files
@@ -401,3 +402,25 @@ def running_heavy_paths(spark: SparkSession, data_dir: str, run_dir: str | None
     source = _replayed(access_log(spark, data_dir).select("path", "received_at"), "received_at", run)
     source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=heavy_batches("path", k, f"{run}/counters"))
     return heavy_values(latest_batch(read_batch_log(spark, f"{run}/counters")), "path", "n_requests")
+
+
+def archived_log_files(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Lines of the web-server log files, apart by host and day, that the arriving access log is archived in."""
+    run = run_dir or new_work_dir(spark, "log-archive")
+    source = _replayed(access_log(spark, data_dir), "received_at", run)
+    source.run(source.stream, f"{run}/checkpoint", "append", batch_fn=archive_batches(f"{run}/logs"))
+    return archived_lines(spark, f"{run}/logs")
+
+
+ARCHIVED_LOG_FILES_SQL = r"""
+WITH e AS (
+  SELECT host, ts, status, bytes_sent, list_transform([client_ip, method, path, protocol, referrer, user_agent], lambda s:
+    coalesce(array_to_string(list_transform(string_split(s, ''), lambda c:
+      CASE WHEN c <> '' AND (c IN ('"', '\') OR unicode(c) < 32 OR unicode(c) = 127) THEN '\x' || printf('%02x', unicode(c)) ELSE c END), ''), '-')) AS f
+  FROM access_log
+)
+SELECT host, CAST(ts AS DATE) AS day,
+       f[1] || ' - - [' || strftime(ts, '%d/%b/%Y:%H:%M:%S') || ' +0000] "' || f[2] || ' ' || f[3] || ' ' || f[4] || '" '
+       || coalesce(CAST(status AS VARCHAR), '-') || ' ' || coalesce(CAST(bytes_sent AS VARCHAR), '-') || ' "' || f[5] || '" "' || f[6] || '"' AS line
+FROM e
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def publish(df: DataFrame, path: str) -> None:
+def publish(df: DataFrame, path: str, kind: str = "parquet", parts: Sequence[str] = (), **options: str) -> None:
     """Write ``df`` beside ``path`` and rename the finished folder to it, so it is never there in part."""
     spark = df.sparkSession
     parent, name = path.rsplit("/", 1)
     attempt = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(attempt)
+    df.write.partitionBy(*parts).format(kind).options(**options).save(attempt)
     source, target = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (attempt, path))
     if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
         raise OSError(f"could not rename {attempt} to {path}")

@@ -32,6 +32,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):  # DuckDB gives dates as midnights
+        return f"{v.isoformat()}T00:00:00"
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     try:

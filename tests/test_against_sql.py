@@ -91,6 +91,7 @@ STREAMS = [
     (ST.deduplicated_requests, ST.DEDUPLICATED_REQUESTS_SQL),
     (ST.streamed_hourly_record_highs, ST.STREAMED_HOURLY_RECORD_HIGHS_SQL),
     (ST.running_totals_audit, ST.RUNNING_TOTALS_AUDIT_SQL),
+    (ST.archived_log_files, ST.ARCHIVED_LOG_FILES_SQL),
 ]
 
 

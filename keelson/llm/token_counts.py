@@ -52,7 +52,8 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, id_bytes: int
     files = listed_files(spark, path).select("file", tokens).where("tokens > 0")
     last_block = F.floor((F.col("tokens") * id_bytes - 1) / block_bytes)
     blocks = files.select("file", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
-    spread = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(tasks)
     scanned = written(spread.mapInArrow(ends, "file string, block long, tokens long, ends array<long>, last long"), "token-ends")
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -63,7 +64,8 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, id_bytes: int
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"),
     )
     is_last = F.col("block") == F.floor((F.col("tokens") * id_bytes - 1) / block_bytes)
-    stitched = scanned.join(earlier, ["file", "block"]).withColumn("is_last", is_last)
+    # Blocks are small but give many rows, so they stay spread over all tasks.
+    stitched = scanned.repartition(tasks, "file", "block").join(earlier, ["file", "block"]).withColumn("is_last", is_last)
     last_end = F.coalesce(F.col("last") + 1, "open_at")
     closed = F.when(F.col("is_last") & (last_end < F.col("tokens")), F.concat("ends", F.array("tokens"))).otherwise(F.col("ends"))
     starts = F.concat(F.array("open_at"), F.transform("ends", lambda at: at + 1))

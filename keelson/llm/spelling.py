@@ -12,6 +12,7 @@ a half are indexed together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,12 +112,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([batch])
         held = pa.concat_tables([held, rows]) if held is not None else rows
         meet = held["meet"].to_numpy()
-        edges = np.append(np.flatnonzero(np.diff(meet)) + 1, []).astype(int)
+        starts = (np.flatnonzero(np.diff(meet)) + 1).tolist()  # none while one group fills all rows
         done = 0
-        for a, b in zip(edges, [*edges[1:], len(meet) + TILE], strict=True):
+        for a, b in pairwise([*starts, len(meet) + TILE]):
             if b - done > TILE and a > done:  # the groups up to a fill an index
                 yield from compare(held[done:a])
-                done = int(a)
+                done = a
         held = held[done:]
     if held is not None:
         yield from compare(held)

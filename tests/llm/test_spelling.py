@@ -52,6 +52,16 @@ def test_pairs_across_tiles(monkeypatch, tile):
     assert found == {(a, b) for a in words[:250] for b in edits(a, "abà") & {*words[200:]}}
 
 
+def test_group_larger_than_a_batch(spark):
+    batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["prefix" + a + b + c + "xyz" for a in letters for b in letters for c in letters][: batch + 2000]
+    rows = spark.createDataFrame([(word, 5) for word in words], "word string, n long")
+    found = {r.word: r.n_near for r in common_forms(rows).collect()}
+    known = {*words}
+    assert found == {word: len(edits(word, letters) & known) for word in words}
+
+
 def test_no_words(spark):
     assert common_forms(spark.createDataFrame([], "word string, n long")).count() == 0
 

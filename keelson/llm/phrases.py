@@ -2,9 +2,10 @@
 
 Candidates are Apriori-safe: every phrase that is frequent enough is among them.  Phrases
 are first tallied under short codes of their words, which can only add to a count, and a
-phrase of three words needs both its pairs.  The candidates then go to the texts as
-double-array tries of bounded size, whose states all text positions walk through at once,
-and which count them exactly.
+phrase of three words needs both its pairs.  Double-array tries of bounded size then count
+the candidates exactly.  Each trie has the candidates that start with its share of all word
+pairs, and meets the text positions that start so, tallied.  So one pass over the texts
+serves all tries, however many there are.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keelson.llm.tallies import GATHERED, KINDS, WordKeys, counted_blocks, packed, packed_keys, parted, table, total_rows
+from keelson.llm.tallies import GATHERED, PARTS, WordKeys, counted_blocks, dealt, packed, packed_keys, runs, table, total_rows, unpacked, unpacked_keys
 from keelson.session import written
 
-#: Candidates in one trie; each trie is one pass over the texts.
+#: Candidates in one trie, at most about so many.
 TRIE_PHRASES = 700_000
-#: Bits that mark the frequent pairs; with very many pairs, more phrases of three words become candidates.
+#: Bits that mark frequent phrases; with very many of them, more phrases become candidates and more text positions meet tries.
 MARKS = 1 << 27
 #: Bytes of text split into words at once.
 SLICE = 2_000_000
@@ -34,6 +35,7 @@ SLICE = 2_000_000
 KEPT = 200_000
 _ENDS = re.compile(rb"[.,;:!?\n-\r]")
 _EDGE = b"."  # no word, since pieces end there
+_POSITIONS = {"trie": pa.int32(), "a": pa.binary(), "b": pa.binary(), "c": pa.binary(), "counts": pa.binary()}
 
 
 class LanguageKeys(WordKeys):
@@ -142,22 +144,39 @@ def _frequent_pairs(texts: DataFrame, words: DataFrame, seed: int, least: int) -
     return written(found.join(first, "x").join(second, ["y", "lang"]).select("a", "b"), "pairs")
 
 
-def _frequent_triples(texts: DataFrame, pairs: DataFrame, seed: int, least: int) -> DataFrame:
-    """Triples (a, b, c) of word keys whose pairs are in ``pairs``: all that occur ``least`` times, and few others."""
-    place = F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 17)).bitwiseAND(MARKS - 1)
+def _place_of(third: str | None = None) -> F.Column:
+    """The place of phrases (a, b) or (a, b, ``third``) among the marks, as :func:`_places` computes it."""
+    place = F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 17))
+    return (place.bitwiseXOR(F.shiftrightunsigned(third, 34)) if third else place).bitwiseAND(MARKS - 1)
+
+
+def _places(a: np.ndarray, b: np.ndarray, c: np.ndarray | None = None) -> np.ndarray:
+    place = a ^ (b >> np.uint64(17))
+    return (place if c is None else place ^ (c >> np.uint64(34))) & np.uint64(MARKS - 1)
+
+
+def _marks(place: F.Column, phrases: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, set at the places of ``phrases``."""
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     # At most MARKS / 64 rows.
-    rows = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    rows = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, np.int64)
     marks[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    marks = marks.view(np.uint8)
+    return marks.view(np.uint8)
+
+
+def _marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (marks[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _frequent_triples(texts: DataFrame, pairs: DataFrame, seed: int, least: int) -> DataFrame:
+    """Triples (a, b, c) of word keys whose pairs are in ``pairs``: all that occur ``least`` times, and few others."""
+    marks = _marks(_place_of(), pairs)
     hashes: dict[str, LanguageKeys] = {}
 
     def codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for keys in _key_lists(batch, hashes, seed):
-            at = (keys[:-1] ^ (keys[1:] >> np.uint64(17))) & np.uint64(MARKS - 1)
-            pair = (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
-            pair = (pair == 1) & (keys[:-1] != 0) & (keys[1:] != 0)
+            pair = _marked(marks, _places(keys[:-1], keys[1:])) & (keys[:-1] != 0) & (keys[1:] != 0)
             first = np.flatnonzero(pair[:-1] & pair[1:])
             low = keys & np.uint64((1 << 21) - 1)
             yield (low[first] << np.uint64(42)) | (low[first + 1] << np.uint64(21)) | low[first + 2]
@@ -183,9 +202,13 @@ class Trie(NamedTuple):
 
     def walk(self, keys: np.ndarray, starts: int) -> Iterator[np.ndarray]:
         """Numbers of the phrases that begin at the first ``starts`` positions, those of two words and then those of three."""
+        for _, found in self.matches(keys, np.arange(min(starts, len(keys)))):
+            yield found
+
+    def matches(self, keys: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions among ``at`` where phrases begin, and the phrases' numbers; those of two words and then those of three."""
         place = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         place = np.where(self.words[place] == keys, place, -1)
-        at = np.arange(min(starts, len(keys)))
         state = np.zeros(len(at), np.int64)
         for step in range(3):
             inside = at + step < len(keys)
@@ -197,7 +220,7 @@ class Trie(NamedTuple):
                 at, state = at[ok], following[ok]
             if step:
                 found = self.phrase[state]
-                yield found[found >= 0]
+                yield at[found >= 0], found[found >= 0]
 
 
 def _placed(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
@@ -260,44 +283,77 @@ def build_trie(phrases: np.ndarray) -> Trie:
     return Trie(words, digits, base, check, phrase)
 
 
-def _trie_counts(texts: DataFrame, candidates: DataFrame, seed: int) -> DataFrame:
-    """Exact counts of ``candidates`` (a, b, c; c is 0 for pairs), one trie of bounded size after the other."""
-    candidates = written(candidates, "candidates")
-    tries = -(-candidates.count() // TRIE_PHRASES)
-    dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("a", "b", "c"), F.lit(max(1, tries))))
-    order = F.row_number().over(Window.partitionBy("trie").orderBy("a", "b", "c")) - 1
-    dealt = written(dealt.withColumn("id", F.shiftleft("trie", 32) + order), "numbered-candidates")
-    totals = None
-    for number in range(tries):
-        rows = dealt.where(F.col("trie") == number).select("id", "a", "b", "c").toArrow().sort_by("id")
-        trie = build_trie(np.stack([rows[x].to_numpy().view(np.uint64) for x in "abc"], axis=1))
-        own = _walked(texts, trie, number, seed)
-        totals = own if totals is None else totals.unionByName(own)
-    if totals is None:
-        return dealt.select("a", "b", "c", F.lit(0).cast("long").alias("n"))
-    return dealt.join(totals.withColumnRenamed("key", "id"), "id").select("a", "b", "c", "n")
-
-
-def _walked(texts: DataFrame, trie: Trie, number: int, seed: int) -> DataFrame:
-    """Counts by phrase over all texts, written before the next trie is sent."""
-    sent = texts.sparkSession.sparkContext.broadcast(trie)
+def _tallied(keys: np.ndarray, marks: np.ndarray, tries: int) -> Iterator[tuple]:
+    """Text positions where a marked phrase may begin, as rows of ``_POSITIONS``: equal ones once, with their number.
+
+    ``keys`` ends with two zeros, or with the two keys that follow the positions asked for.
+    """
+    a, b, c = (own[(keys[:-2] != 0) & (keys[1:-1] != 0)] for own in (keys[:-2], keys[1:-1], keys[2:]))
+    c = np.where((c != 0) & _marked(marks, _places(a, b, c)), c, np.uint64(0))
+    kept = (c != 0) | _marked(marks, _places(a, b))
+    rows = np.stack([a[kept], b[kept], c[kept]])
+    if not rows.size:
+        return
+    # Equal positions end up side by side; should others come between them, they only stay apart here.
+    mixed = (rows[1] * np.uint64(0x9E3779B97F4A7C15) + rows[2]) >> np.uint64(32)
+    rows = rows[:, np.argsort(rows[0] >> np.uint64(32) << np.uint64(32) | mixed)]
+    first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)))
+    counts = np.diff(first, append=rows.shape[1])
+    a, b, c = rows[:, first]
+    for trie, at in dealt(_places(a, b) % np.uint64(tries), tries):
+        yield trie, packed_keys(a[at]), packed(b[at]), packed(c[at]), packed(counts[at])
+
+
+def _met(texts: DataFrame, marks: np.ndarray, tries: int, seed: int) -> DataFrame:
+    """The tallied positions of all texts where a marked phrase may begin, in blocks by trie."""
+    sent = texts.sparkSession.sparkContext.broadcast(marks)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, hashes = sent.value, {}
-        counts = np.zeros(int(own.phrase.max()) + 1, np.int64)
+        hashes: dict[str, LanguageKeys] = {}
+        held: list[np.ndarray] = []
         for batch in batches:
             for keys in _key_lists(batch, hashes, seed):
-                for at in range(0, len(keys), GATHERED):
-                    for found in own.walk(keys[at : at + GATHERED + 2], GATHERED):
-                        counts += np.bincount(found, minlength=len(counts))
-        keys = np.flatnonzero(counts).astype(np.uint64) | np.uint64(number << 32)
-        found = counts[counts > 0]
-        yield table([(part, packed_keys(keys[at]), packed(found[at])) for part, at in parted(keys)], KINDS)
-
-    blocks = texts.mapInArrow(tally, "part int, keys binary, counts binary")
-    totals = written(total_rows(blocks), "phrase-counts")
-    sent.unpersist()
-    return totals
+                held.append(keys)
+                if sum(map(len, held)) > GATHERED:
+                    yield from blocks(held)
+                    held = []
+        yield from blocks(held)
+
+    def blocks(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate([*held, np.zeros(2, np.uint64)])
+        for at in range(0, len(keys) - 2, GATHERED):
+            yield table(list(_tallied(keys[at : at + GATHERED + 2], sent.value, tries)), _POSITIONS)
+
+    return texts.mapInArrow(tally, "trie int, a binary, b binary, c binary, counts binary")
+
+
+def _walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each trie's phrases, whose row comes before those of the text positions."""
+    for _, rows in runs(batches, "trie"):
+        phrases = next(rows)["phrases"]
+        if phrases is None:  # these positions only share their marks with candidates
+            continue
+        phrases = np.array(phrases, np.int64)
+        trie = build_trie(phrases.view(np.uint64))
+        counts = np.zeros(len(phrases), np.int64)
+        for row in rows:
+            keys = np.stack([unpacked_keys(row["a"]), unpacked(row["b"], np.uint64), unpacked(row["c"], np.uint64)], axis=1)
+            numbers = unpacked(row["counts"])
+            for at, found in trie.matches(keys.ravel(), np.arange(0, keys.size, 3)):
+                np.add.at(counts, found, numbers[at // 3])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, phrases.T.copy()), pa.array(counts)], ["a", "b", "c", "n"])
+
+
+def _trie_counts(texts: DataFrame, candidates: DataFrame, seed: int) -> DataFrame:
+    """Exact counts of ``candidates`` (a, b, c; c is 0 for pairs), by many tries of bounded size and one pass over the texts."""
+    candidates = written(candidates, "candidates")
+    tries = max(PARTS, -(-candidates.count() // TRIE_PHRASES))
+    trie = (_place_of() % tries).cast("int").alias("trie")
+    phrases = candidates.groupBy(trie).agg(F.collect_list(F.array("a", "b", "c")).alias("phrases"))
+    met = _met(texts, _marks(_place_of("c"), candidates), tries, seed)
+    both = met.unionByName(phrases, allowMissingColumns=True)
+    both = both.repartition("trie").sortWithinPartitions("trie", F.col("phrases").isNull())
+    return both.mapInArrow(_walked, "a long, b long, c long, n long")
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:

@@ -73,9 +73,13 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
 
 def parted(keys: np.ndarray, ignored_bits: int = 0) -> Iterator[tuple[int, np.ndarray]]:
     """Each part's number and the places of its keys; keys that agree above ``ignored_bits`` share a part."""
-    part = ((keys >> np.uint64(ignored_bits)) * _SPREAD >> np.uint64(40)) % np.uint64(PARTS)
+    yield from dealt(((keys >> np.uint64(ignored_bits)) * _SPREAD >> np.uint64(40)) % np.uint64(PARTS), PARTS)
+
+
+def dealt(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part's number and the places, in order, where ``part`` names it."""
     order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(PARTS + 1))
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
     for number in np.flatnonzero(np.diff(edges)):
         yield int(number), order[edges[number] : edges[number + 1]]
 

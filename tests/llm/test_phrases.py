@@ -80,3 +80,21 @@ def test_trie_finds_its_phrases_and_no_others(words):
     pairs = [(*plain[i : i + 2], 0) for i in range(len(plain) - 1) if 0 not in plain[i : i + 2]]
     triples = [tuple(plain[i : i + 3]) for i in range(len(plain) - 2) if 0 not in plain[i : i + 3]]
     assert found == Counter(numbers[x] for x in pairs + triples if x in numbers)
+
+
+def test_one_pass_over_the_texts_for_any_number_of_tries(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    rows = _texts(2, 40, 100)
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+
+    def seen(batches):
+        reads.add(1)
+        yield from batches
+
+    def passes(trie_phrases: int) -> int:
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
+        before = reads.value
+        assert sorted(map(tuple, collocations(docs.mapInArrow(seen, docs.schema)).collect())) == plain_collocations(rows)
+        return reads.value - before
+
+    assert passes(1) == passes(700_000)

@@ -323,3 +323,22 @@ def test_a_slice_cut_off_while_written_is_written_again(spark, odd):
     source = replay.Replay(table, "received_at", f"{run}/source")
     source.run(source.stream, f"{run}/checkpoint", sink_path=f"{run}/sink")
     assert spark.read.parquet(f"{run}/sink").count() == table.count()
+
+
+def test_deliveries_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(jobs, "DELIVERIES_PER_TASK", 100)
+    rows = spark.range(4000, numPartitions=1).select(
+        (F.col("id") % 3000).alias("request_id"), F.when(F.col("id") < 3000, 0.0).otherwise(-0.0).alias("latency_ms"), F.col("id").alias("received_at")
+    )
+    jobs.delivery_batches("received_at", f"{tmp_path}/log")(rows, 0)
+    log = spark.read.parquet(f"{tmp_path}/log")
+    assert max(r["count"] for r in log.groupBy(F.input_file_name()).count().collect()) < 300
+    clean = jobs.merged_deliveries(log, "received_at")
+    found = {tuple(r) for r in clean.select("request_id", "received_at", "n_deliveries").collect()}
+    assert clean.count() == 3000 and found == {(i, i, 2 if i < 1000 else 1) for i in range(3000)}
+    # Rows are dealt out before any are grouped, so no task groups a whole file.
+    whole = jobs.merged_deliveries(log.drop("latency_ms"), "received_at")
+    capsys.readouterr()
+    whole.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("HashAggregate")

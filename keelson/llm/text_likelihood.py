@@ -14,6 +14,7 @@ which are computed where the counts are, and gets them back beside its texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ DEPTH, SHARED = 5, 2
 END = b"\xff"
 #: Bytes of text in a block (a longer text is a block of its own), and bytes looked at together.
 BLOCK_BYTES, STRETCH = 8_000_000, 2_000_000
+#: Texts looked at together, at most: their number takes the bits that a sequence leaves free.
+TOGETHER = 1 << (64 - 8 * (DEPTH + 1))
 WORD, SEQUENCE = 0, 1
 #: Sequences that agree above so many bits are counted in one place.
 APART = 8 * (DEPTH - SHARED)
@@ -48,10 +51,10 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sequences(data: np.ndarray, first: int, end: int) -> np.ndarray:
     """Each byte of a stretch behind its context, latest byte first, as one number."""
-    keys = data[first:end].astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        keys |= data[first - back : end - back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
-    return keys
+    # Eight bytes from each context's first one on, as one number, its first byte lowest.
+    eight = np.ndarray(end - first, "<u8", data, first - DEPTH, (1,))
+    context = np.uint64(8 * DEPTH)
+    return (eight & ((np.uint64(1) << context) - np.uint64(1))) << np.uint64(8) | (eight >> context & np.uint64(255))
 
 
 def _stretches(first: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -61,9 +64,27 @@ def _stretches(first: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int,
             yield text, start, min(start + STRETCH, at + size)
 
 
-def _words(text: bytes) -> list[bytes]:
-    """Words between white space, then an empty one for the text's end."""
-    return [*text.split(), b""]
+def _all_sequences(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sequences of all texts and the number of each one's text, about ``STRETCH`` bytes at a time."""
+    data, first, sizes = _joined(texts)
+    text, start, end = np.array([*_stretches(first, sizes)], np.int64).reshape(-1, 3).T
+    at = 0
+    while at < len(text):
+        stop = min(int(np.searchsorted(end, start[at] + STRETCH, "right")), at + TOGETHER)
+        size = (end - start)[at:stop]
+        places = np.arange(size.sum()) + np.repeat(start[at:stop] - start[at] - np.cumsum(size) + size, size)
+        yield _sequences(data, int(start[at]), int(end[stop - 1]))[places], np.repeat(text[at:stop], size)
+        at = stop
+
+
+def _coded_words(texts: list[bytes], hashes: WordKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words between white space, the place there of each text's words, and each text's number of words.
+
+    An empty word stands for a text's end.
+    """
+    words = [[*text.split(), b""] for text in texts]
+    coded = pa.array(chain.from_iterable(words), pa.large_binary()).dictionary_encode()
+    return hashes.of(coded.dictionary.to_pylist()), coded.indices.to_numpy(), np.array([len(x) for x in words], np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -180,18 +201,13 @@ def _texts(block: dict) -> list[bytes]:
 
 
 def _distinct_words(texts: list[bytes], hashes: WordKeys) -> tuple[np.ndarray, np.ndarray]:
-    return summed(hashes.of([word for text in texts for word in _words(text)]))
+    keys, places, _ = _coded_words(texts, hashes)
+    return summed(keys, np.bincount(places, minlength=len(keys)))
 
 
 def _distinct_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data, first, sizes = _joined(texts)
-    edges = np.zeros(len(data) + 1, np.int8)
-    edges[first], edges[first + sizes] = 1, -1
-    asked = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-    for at in range(DEPTH, len(data), STRETCH):
-        end = min(at + STRETCH, len(data))
-        parts.append(summed(_sequences(data, at, end)[asked[at:end]]))
+    parts += [summed(keys) for keys, _ in _all_sequences(texts)]
     return summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
@@ -305,6 +321,19 @@ def _lookup(keys: np.ndarray, bits: int, found: dict[int, bytes]) -> np.ndarray:
     return values
 
 
+def _text_sums(texts: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each text's sum of the ``values`` of its sequences, given for the distinct ones in order."""
+    sums, bits = np.zeros(len(texts)), np.uint64(64 - 8 * (DEPTH + 1))
+    for own, text in _all_sequences(texts):
+        # Sorted with their text's number behind them, equal sequences are looked up once.
+        own = np.sort(own << bits | (text - text[0]).astype(np.uint64))
+        distinct, counts = summed(own >> bits)
+        found = np.repeat(values[np.searchsorted(keys, distinct)], counts)
+        own = np.bincount((own & np.uint64(TOGETHER - 1)).astype(np.int64), found)
+        sums[text[0] : text[0] + len(own)] += own
+    return sums
+
+
 def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each text under a byte model and under word frequencies.
 
@@ -329,20 +358,15 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_col: str = "doc_id", tex
         answers: dict[int, dict[int, bytes]] = {WORD: {}, SEQUENCE: {}}
         for row in found.to_pylist():
             answers[row["kind"]][row["part"]] = row["values"]
-        words = _distinct_words(texts, hashes)[0]
-        counts = _lookup(words, 0, answers[WORD])
+        words, places, n_tokens = _coded_words(texts, hashes)
+        distinct = np.unique(words)
+        seen = _lookup(distinct, 0, answers[WORD])[np.searchsorted(distinct, words)][places]
+        starts = np.cumsum(n_tokens) - n_tokens
+        n_known = np.add.reduceat(seen > 0, starts, dtype=np.int64)
+        base = np.add.reduceat(np.log10(seen + 0.1) - least, starts)
         keys = _distinct_sequences(texts)[0]
-        values = _lookup(keys, APART, answers[SEQUENCE])
-        data, first, sizes = _joined(texts)
-        scores = np.zeros(len(texts))
-        for at, start, end in _stretches(first, sizes):
-            scores[at] += values[np.searchsorted(keys, _sequences(data, start, end))].sum()
-        rows = []
-        for at, text in enumerate(texts):
-            seen = counts[np.searchsorted(words, hashes.of(_words(text)))]
-            rows.append((len(seen), int((seen > 0).sum()), n, float((np.log10(seen + 0.1) - least).sum()), float(scores[at])))
-        kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        scores = _text_sums(texts, keys, _lookup(keys, APART, answers[SEQUENCE]))
+        columns = [pa.array(x) for x in (n_tokens, n_known, np.full(len(texts), n), base, scores)]
         ids = own["ids"].combine_chunks().flatten()
         return pa.table([ids, *columns], names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

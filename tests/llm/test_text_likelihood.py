@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from keelson.llm import text_likelihood
+from keelson.llm.tallies import WordKeys
 from keelson.llm.text_likelihood import DEPTH, text_likelihoods
 
 ROWS = [(1, "the cat sat on the mat", True), (2, "The dog sat\ton the log ", True), (3, "the frog sat", False)]
@@ -115,3 +117,24 @@ def test_stretches_of_a_text_hold_all_its_sequences(monkeypatch):
     parts = [text_likelihood._sequences(data, a, b) for _, a, b in text_likelihood._stretches(first, sizes)]
     keys, counts = text_likelihood.summed(np.concatenate(parts))
     assert len(parts) > 20 and np.array_equal(keys, whole[0]) and np.array_equal(counts, whole[1])
+
+
+def test_repeated_words_are_looked_up_once():
+    class Keys(WordKeys):
+        def of(self, words):
+            assert len(words) == len(set(words)) == 3
+            return super().of(words)
+
+    keys, counts = text_likelihood._distinct_words([b"a b  a", b"a", b""] * 50, Keys())
+    assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == {xxh64_intdigest(word, 0): n for word, n in ((b"a", 150), (b"b", 50), (b"", 150))}
+
+
+@pytest.mark.parametrize("together", [2, 65536])
+def test_values_of_sequences_are_added_up_by_text(monkeypatch, together):
+    monkeypatch.setattr(text_likelihood, "TOGETHER", together)
+    monkeypatch.setattr(text_likelihood, "STRETCH", 50)
+    texts = [b"abc" * 30, b"", b"b", b"abc", b"", b"cab" * 20]
+    keys, _ = text_likelihood._distinct_sequences(texts)
+    values = np.arange(1.0, len(keys) + 1)
+    want = [sum(values[np.searchsorted(keys, text_likelihood._distinct_sequences([x])[0])] * text_likelihood._distinct_sequences([x])[1]) for x in texts]
+    assert text_likelihood._text_sums(texts, keys, values).tolist() == want
